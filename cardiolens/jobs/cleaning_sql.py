@@ -12,17 +12,19 @@ _COMPLETE = " AND ".join(
 )
 
 
-def _recoded_columns(alias: str) -> str:
-    cols = []
-    for c in schema.SURVEY_COLUMNS:
+def _recoded(source: str) -> str:
+    """SELECT over ``source`` with every text column rewritten by the recode_rules table."""
+    cols, joins = [], []
+    for i, c in enumerate(schema.SURVEY_COLUMNS):
         if c in _TEXT:
-            cols.append(
-                f"coalesce((SELECT min_by(r.clean_value, r.rule_id) FROM recode_rules r "
-                f"WHERE r.column_name = '{c}' AND r.raw_value = {alias}.{c}), {alias}.{c}) AS {c}"
+            cols.append(f"coalesce(r{i}.clean_value, s.{c}) AS {c}")
+            joins.append(
+                f"LEFT JOIN (SELECT raw_value, min_by(clean_value, rule_id) AS clean_value FROM recode_rules "
+                f"WHERE column_name = '{c}' GROUP BY raw_value) r{i} ON r{i}.raw_value = s.{c}"
             )
         else:
-            cols.append(f"{alias}.{c}")
-    return ", ".join(cols)
+            cols.append(f"s.{c}")
+    return f"SELECT {', '.join(cols)} FROM {source} s {' '.join(joins)}"
 
 
 def _quartile_fence(table: str, column: str) -> str:
@@ -49,15 +51,14 @@ _KEPT = [c for c in schema.SURVEY_COLUMNS if c not in schema.UNUSED_FIELDS]
 
 DROP_INCOMPLETE_RESPONSES_SQL = f"SELECT * FROM survey_responses WHERE {_COMPLETE}"
 
-RECODE_ANSWERS_SQL = f"SELECT {_recoded_columns('s')} FROM survey_responses s"
+RECODE_ANSWERS_SQL = _recoded("survey_responses")
 
 DROP_UNUSED_QUESTIONS_SQL = f"SELECT {', '.join(_KEPT)} FROM survey_responses"
 
 DROP_DUPLICATE_RESPONSES_SQL = "SELECT DISTINCT * FROM survey_responses"
 
 _DEDUPED = (
-    f"(SELECT DISTINCT {', '.join(_KEPT)} FROM (SELECT {_recoded_columns('s')} FROM "
-    f"(SELECT * FROM survey_responses WHERE {_COMPLETE}) s))"
+    f"(SELECT DISTINCT {', '.join(_KEPT)} FROM ({_recoded(f'(SELECT * FROM survey_responses WHERE {_COMPLETE})')}))"
 )
 
 IQR_OUTLIER_FILTER_SQL = (
@@ -77,3 +78,8 @@ CLEAN_STAGE_COUNTS_SQL = (
     "UNION ALL SELECT 3, 'recode_drop_dedupe', (SELECT count(*) FROM s0), 37 "
     f"UNION ALL SELECT 4, 'outliers', (SELECT count(*) FROM s{len(schema.NUMERIC_FEATURES)}), 37"
 )
+
+# Reusable pieces for other reference queries: "WITH {CLEAN_SURVEY_CTES}, ..." gives s0 (the
+# deduplicated rows before the outlier filter) and s5 (the cleaned rows).
+CLEAN_SURVEY_CTES = _sequential_filter(_DEDUPED, schema.NUMERIC_FEATURES)
+COMPLETE_CONDITION = _COMPLETE

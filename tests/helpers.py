@@ -32,18 +32,27 @@ def _norm(v, digits):
     return v
 
 
-def rows_of_spark(df, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
+def _key(row):
+    return tuple((0, round(v, 3)) if isinstance(v, float) else (1, repr(v)) for v in row)
 
 
-def rows_of_sql(con, sql, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if a == "NaN" or b == "NaN":
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(df, con, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(con, sql, digits)
-    assert sum(got.values()) == sum(want.values()), (sum(got.values()), sum(want.values()))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (list(missing.items())[:3], list(extra.items())[:3])
+def _rows(raw, digits):
+    return sorted((tuple(_norm(v, digits) for v in r) for r in raw), key=_key)
+
+
+def assert_same_rows(df, con, sql, digits=9):
+    got = _rows(df.collect(), digits)
+    want = _rows(con.execute(sql).fetchall(), digits)
+    assert len(got) == len(want), (len(got), len(want))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
