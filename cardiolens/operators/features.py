@@ -34,8 +34,7 @@ def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spare = coded.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code")).select(
         "column_name", F.lit(None).cast("string").alias("value"), "code", F.lit(0).cast("long").alias("row_count"))
     present = spare.select("column_name")
-    missing = [c for c in columns]
-    empty_cols = df.sparkSession.createDataFrame([(c,) for c in missing], "column_name string").join(
+    empty_cols = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").join(
         present, "column_name", "left_anti").select(
         "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).alias("code"),
         F.lit(0).cast("long").alias("row_count"))
@@ -50,14 +49,18 @@ class CodeBook:
     columns: list[str]
     labels: list[list[str]]
 
-    def indexer(self, suffix: str = "_index") -> StringIndexerModel:
-        """MLlib model that maps each value to its code and null or unseen values to the spare code."""
-        return StringIndexerModel.from_arrays_of_labels(
-            self.labels, inputCols=self.columns, outputCols=[f"{c}{suffix}" for c in self.columns],
-            handleInvalid="keep")
+    def indexers(self, suffix: str = "_index") -> list[StringIndexerModel]:
+        """One MLlib model per column that maps each value to its code and null or unseen
+        values to the spare code (one past the last).  Single-column models keep each column's
+        own label count; a multi-column model would pad shorter label lists."""
+        return [StringIndexerModel.from_labels(labels, inputCol=c, outputCol=f"{c}{suffix}", handleInvalid="keep")
+                for c, labels in zip(self.columns, self.labels)]
 
     def apply(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
-        return self.indexer(suffix).transform(df)
+        out = df
+        for model in self.indexers(suffix):
+            out = model.transform(out)
+        return out
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> CodeBook:
@@ -82,8 +85,8 @@ def index_by_frequency(df: DataFrame, column: str, output: str) -> DataFrame:
     value is null."""
     book = fit_codes(df, [column])
     kept = df.where(F.col(column).isNotNull())
-    return StringIndexerModel.from_arrays_of_labels(book.labels, inputCols=[column], outputCols=[output],
-                                                    handleInvalid="skip").transform(kept)
+    return StringIndexerModel.from_labels(book.labels[0], inputCol=column, outputCol=output,
+                                          handleInvalid="skip").transform(kept)
 
 
 @dataclass
