@@ -10,6 +10,7 @@ from cardiolens import schema
 from cardiolens.jobs.common import cleaning, survey
 from cardiolens.operators import cleaning as clean_ops
 from cardiolens.operators import profiling as ops
+from cardiolens.plans.eda import eda_report
 from cardiolens.sources.tables import read_table
 
 
@@ -117,3 +118,9 @@ def prevalence_by_state(spark: SparkSession, folder: str) -> DataFrame:
         "target_interviews",
         (F.coalesce("respondents", zero) / F.col("target_interviews")).alias("coverage"),
     )
+
+
+def survey_eda_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploratory profile: class balance before and after oversampling, correlations,
+    histograms with densities and box plots, as one long table."""
+    return eda_report(cleaning(spark, folder))

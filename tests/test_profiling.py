@@ -57,3 +57,12 @@ def test_histogram_counts_sum_to_n_and_constant_column(spark):
     const = [r for r in rows if r.column_name == "c"]
     assert len(const) == 1 and (const[0].lo, const[0].hi, const[0].row_count) == (1.5, 2.5, 50)
     assert sum(r.row_count for r in rows if r.column_name == "v") == 50
+
+
+def test_eda_report_sections(spark, sf001):
+    rows = jobs.survey_eda_report(spark, sf001)
+    by = {r.section: r["count"] for r in rows.groupBy("section").count().collect()}
+    assert by["correlation"] == 36 and by["density"] == 1000 and by["boxplot"] == 30
+    after = {r.label: r.row_count for r in rows.where("section = 'class_balance_after'").collect()}
+    before = {r.label: r.row_count for r in rows.where("section = 'class_balance_before'").collect()}
+    assert after["No"] == before["No"] and after["Yes"] >= before["Yes"]
