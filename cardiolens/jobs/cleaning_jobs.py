@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolens import schema
 from cardiolens.jobs.common import cleaning, recode_rules, survey
 from cardiolens.operators import cleaning as ops
+from cardiolens.sources.tables import shared_work_dir
 
 
 def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
-    """Survey records cleaned as the study does: 37 columns, one row per surviving record."""
-    return cleaning(spark, folder).cleaned
+    """Survey records cleaned as the study does: 37 columns, one row per surviving record.
+
+    The cleaned table and the row and column counts after each stage are written to a run
+    folder under the cluster's checkpoint folder; the written table is returned, so readers
+    start from it rather than from the raw records.
+    """
+    out = shared_work_dir(spark, "clean-survey")
+    landed_clean_table(spark, folder, f"{out}/cleaned").write.parquet(f"{out}/stage_counts")
+    return spark.read.parquet(f"{out}/cleaned")
 
 
 def drop_incomplete_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cardiolens import schema
 from cardiolens.jobs.common import cleaning, recode_rules, survey
-from cardiolens.jobs.intake_jobs import ingest_intake_csv
+from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import features, sampling
 from cardiolens.operators.cleaning import recode_values
 from cardiolens.operators.metrics import accuracy, roc_auc
 from cardiolens.operators.models import Settings, coefficient_frame, cross_validate, fit_variant, study_grid
 from cardiolens.plans import study
 from cardiolens.sources.tables import shared_work_dir
+from cardiolens.sources.writers import write_csv
 
 TIGHT = Settings(max_iter=1000, tol=1e-10)
 SCALED_VECTOR = list(schema.SCALED_COLUMNS) + list(schema.CODE_COLUMNS)
@@ -72,7 +73,9 @@ def pca_variance_export(spark: SparkSession, folder: str) -> DataFrame:
     """Variance share of every principal component of the unscaled vector (numeric then codes)."""
     coded, _ = _coded_clean(spark, folder)
     comps = features.fit_components(coded, list(schema.NUMERIC_FEATURES) + list(schema.CODE_COLUMNS))
-    return features.variance_frame(spark, comps)
+    table = features.variance_frame(spark, comps)
+    write_csv(table, shared_work_dir(spark, "pca-variance"), ["Principal Component", "Explained Variance Ratio"])
+    return table
 
 
 def pca_variance_scaled(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +185,7 @@ def write_model_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _intake_recoded(spark: SparkSession, folder: str) -> DataFrame:
-    return recode_values(ingest_intake_csv(spark, folder), recode_rules(spark, folder))
+    return recode_values(parsed_intake(spark, folder), recode_rules(spark, folder))
 
 
 def encode_new_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +198,7 @@ def encode_new_responses(spark: SparkSession, folder: str) -> DataFrame:
 def scale_new_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric fields of fresh intake records scaled by cleaned records' minima and maxima."""
     scaler = features.fit_minmax(_clean(spark, folder), schema.NUMERIC_FEATURES)
-    return ingest_intake_csv(spark, folder).select("file_name", "line_no", *scaler.expressions())
+    return parsed_intake(spark, folder).select("file_name", "line_no", *scaler.expressions())
 
 
 def score_intake_responses(spark: SparkSession, folder: str) -> DataFrame:

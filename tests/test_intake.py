@@ -101,7 +101,7 @@ def test_hand_made_lines(spark):
     r = rows[0]
     assert r.race_ethnicity_category == "White only, Non-Hispanic" and r.weight_in_kilograms is None
     assert math.isnan(r.mental_health_days) and r.alcohol_drinkers == "NA"
-    assert {b.line_no: b.reason for b in bad.collect()} == {5: "field_count", 6: "number", 7: "field_count"}
+    assert {b.line_no: b.reason for b in bad.collect()} == {5: "quote", 6: "number", 7: "field_count"}
 
 
 def test_union_keeps_every_row(spark, sf001):

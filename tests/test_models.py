@@ -146,3 +146,17 @@ def test_predictions_follow_threshold(spark, sf001):
     out = jobs.predict_heart_attack(spark, sf001)
     bad = out.where("(probability > 0.5 AND prediction <> 1.0) OR (probability <= 0.5 AND prediction <> 0.0)")
     assert bad.count() == 0
+
+
+def test_variance_csv_round_trip(spark, sf001, tmp_path):
+    from cardiolens.sources.writers import read_csv, write_csv
+    table = jobs.pca_variance_export(spark, sf001)
+    path = str(tmp_path / "variance")
+    write_csv(table, path, ["Principal Component", "Explained Variance Ratio"])
+    back = read_csv(spark, path, "`Principal Component` string, `Explained Variance Ratio` double")
+    assert back.columns == ["Principal Component", "Explained Variance Ratio"]
+    got = sorted((r[0], round(r[1], 12)) for r in back.collect())
+    want = sorted((r[0], round(r[1], 12)) for r in table.collect())
+    assert got == want and len(got) == 33
+    ratios = [r.explained_variance_ratio for r in sorted(table.collect(), key=lambda r: int(r[0][2:]))]
+    assert abs(sum(ratios) - 1) < 1e-9 and all(a >= b - 1e-12 for a, b in zip(ratios, ratios[1:]))
