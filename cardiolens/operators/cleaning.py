@@ -172,12 +172,19 @@ def clean_survey(
     drop: Sequence[str] = schema.UNUSED_FIELDS,
     outlier_columns: Sequence[str] | None = None,
     relative_error: float = 0.0,
+    materialise: bool = True,
 ) -> CleanResult:
     """The study's cleaning: drop incomplete rows, recode, drop fields, deduplicate, and
     filter numeric outliers column by column (numeric columns in schema order when not given,
-    without the key and the label)."""
+    without the key and the label).  With ``materialise`` the deduplicated rows are checkpointed
+    (``spark.checkpoint.dir`` must be set)."""
     complete = drop_incomplete(df)
     deduplicated = drop_duplicates(drop_columns(recode_values(complete, rules), drop))
+    if materialise:
+        # The fences need one pass per column and every later step reads the result: write the
+        # deduplicated rows once to the shared checkpoint folder instead of re-running the
+        # deduplicating shuffle for each of them.
+        deduplicated = deduplicated.checkpoint(eager=True)
     if outlier_columns is None:
         outlier_columns = numeric_feature_columns(deduplicated, exclude=[schema.KEY, schema.LABEL])
     fences = outlier_fences(deduplicated, outlier_columns, relative_error)

@@ -66,11 +66,11 @@ class CodeBook:
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> CodeBook:
     """Fit frequency-ordered codes; only the distinct values (a small list) reach the driver."""
     table = code_table(df, columns).where(F.col("value").isNotNull())
-    size = table.count()
-    if size > MAX_CODE_BOOK:
-        raise ValueError(f"{size} distinct category values exceed the code book limit {MAX_CODE_BOOK}")
+    rows = table.limit(MAX_CODE_BOOK + 1).collect()
+    if len(rows) > MAX_CODE_BOOK:
+        raise ValueError(f"more than {MAX_CODE_BOOK} distinct category values; too many for a code book")
     by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in table.collect():
+    for r in rows:
         by_col[r["column_name"]].append((r["code"], r["value"]))
     return CodeBook(list(columns), [[v for _, v in sorted(by_col[c])] for c in columns])
 

@@ -15,6 +15,7 @@ their lineage before the many fits that read them.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from cardiolens import schema
 from cardiolens.operators import sampling
 from cardiolens.operators.features import CodeBook, fit_codes, fit_components, outcome_code, variance_frame
-from cardiolens.operators.metrics import confusion_counts, roc_points
+from cardiolens.operators.metrics import accuracy, confusion_counts, roc_auc, roc_points
 from cardiolens.operators.models import (VARIANTS, Recipe, Settings, TuningResult, VariantModel, cross_validate,
                                          evaluate, fit_variant, study_grid)
 from cardiolens.sources.writers import report_frame, report_lines, write_csv, write_reports
@@ -80,6 +81,35 @@ def _scored_test(spark: SparkSession, outcomes: list[VariantOutcome], test: Data
     return out.withColumnRenamed(LABEL_COL, "label")
 
 
+def tune_all(train: DataFrame, variants: tuple[str, ...], apply_grid: bool, parallelism: int
+             ) -> dict[str, TuningResult]:
+    """Tune the variants concurrently: each variant's fold fits are Spark jobs of their own, so
+    running variants side by side keeps the executors busy between the small per-iteration jobs
+    of the logistic fits."""
+    def tune(name: str) -> TuningResult:
+        return cross_validate(train, recipe(name), study_grid(), folds=3, apply_grid=apply_grid,
+                              parallelism=parallelism)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(variants))) as pool:
+        return dict(zip(variants, pool.map(tune, variants)))
+
+
+def evaluate_all(spark: SparkSession, models: dict[str, VariantModel], data: DataFrame) -> dict:
+    """Rows, accuracy and exact AUC per (variant, split) from one scoring of every row by every
+    variant, grouped in a single aggregation each."""
+    scored = None
+    for name, model in models.items():
+        part = model.transform(data, ["split", LABEL_COL]).withColumn("variant", F.lit(name))
+        scored = part if scored is None else scored.unionByName(part)
+    scored = scored.withColumnRenamed(LABEL_COL, "label")
+    acc = accuracy(scored, ["variant", "split"])
+    auc = roc_auc(scored, ["variant", "split"], score="probability")
+    out = {}
+    for r in acc.join(auc, ["variant", "split"], "left").collect():
+        out[(r["variant"], r["split"])] = {"rows": r["n"], "accuracy": r["accuracy"], "auc": r["auc"]}
+    return out
+
+
 def _reports(spark: SparkSession, outcomes: list[VariantOutcome]) -> DataFrame:
     reports = {}
     for o in outcomes:
@@ -91,7 +121,7 @@ def _reports(spark: SparkSession, outcomes: list[VariantOutcome]) -> DataFrame:
 
 
 def run_study(spark: SparkSession, clean: DataFrame, output_dir: str | None = None,
-              variants: tuple[str, ...] = VARIANTS, parallelism: int = 4) -> StudyOutcome:
+              variants: tuple[str, ...] = VARIANTS, parallelism: int = 3) -> StudyOutcome:
     """The study's own workflow on cleaned rows; returns one row per variant and split.
 
     With ``output_dir`` it also writes a text report per variant, the explained-variance
@@ -109,14 +139,14 @@ def run_study(spark: SparkSession, clean: DataFrame, output_dir: str | None = No
     outcomes = []
     rows = []
     try:
+        tunings = tune_all(train, variants, apply_grid=False, parallelism=parallelism)
+        metrics = evaluate_all(spark, {n: t.model for n, t in tunings.items()}, data)
+        empty = {"rows": 0, "accuracy": None, "auc": None}
         for name in variants:
-            tuning = cross_validate(train, recipe(name), study_grid(), folds=3, apply_grid=False,
-                                    parallelism=parallelism)
-            tr = evaluate(tuning.model, train)
-            te = evaluate(tuning.model, test)
-            outcomes.append(VariantOutcome(name, tuning, tr, te))
-            rows.append((name, "train", tr["rows"], tr["accuracy"], tr["auc"], tuning.seconds))
-            rows.append((name, "test", te["rows"], te["accuracy"], te["auc"], tuning.seconds))
+            tr, te = metrics.get((name, "train"), empty), metrics.get((name, "test"), empty)
+            outcomes.append(VariantOutcome(name, tunings[name], tr, te))
+            rows.append((name, "train", tr["rows"], tr["accuracy"], tr["auc"], tunings[name].seconds))
+            rows.append((name, "test", te["rows"], te["accuracy"], te["auc"], tunings[name].seconds))
         summary = spark.createDataFrame(
             rows, "variant string, split string, rows bigint, accuracy double, auc double, fit_seconds double")
         outcome = StudyOutcome(summary, outcomes)
@@ -150,7 +180,7 @@ def prepare_split_first(clean: DataFrame) -> tuple[DataFrame, CodeBook]:
 
 
 def tune_variants(spark: SparkSession, clean: DataFrame, output_dir: str | None = None,
-                  variants: tuple[str, ...] = VARIANTS, parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+                  variants: tuple[str, ...] = VARIANTS, parallelism: int = 3) -> tuple[DataFrame, DataFrame]:
     """Tune each variant over the 18-point grid on split-then-oversampled training rows.
 
     Returns (one row per variant with the chosen settings and metrics, every grid point's mean
@@ -162,17 +192,19 @@ def tune_variants(spark: SparkSession, clean: DataFrame, output_dir: str | None
     test = data.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     rows, grid_rows, outcomes = [], [], []
     try:
+        tunings = tune_all(train, variants, apply_grid=True, parallelism=parallelism)
+        metrics = evaluate_all(spark, {n: t.model for n, t in tunings.items()}, data)
+        empty = {"rows": 0, "accuracy": None, "auc": None}
         for name in variants:
-            tuning = cross_validate(train, recipe(name), study_grid(), folds=3, parallelism=parallelism)
+            tuning = tunings[name]
             best = tuning.grid[tuning.best_index]
-            te = evaluate(tuning.model, test)
+            tr, te = metrics.get((name, "train"), empty), metrics.get((name, "test"), empty)
             rows.append((name, best.reg_param, best.elastic_net_param, best.max_iter,
                          tuning.mean_accuracy[tuning.best_index], te["accuracy"], te["auc"], tuning.seconds))
             for i, g in enumerate(tuning.grid):
                 grid_rows.append((name, g.reg_param, g.elastic_net_param, g.max_iter, tuning.mean_accuracy[i],
                                   i == tuning.best_index))
-            if output_dir:
-                outcomes.append(VariantOutcome(name, tuning, evaluate(tuning.model, train), te))
+            outcomes.append(VariantOutcome(name, tuning, tr, te))
         summary = spark.createDataFrame(rows, "variant string, reg_param double, elastic_net_param double, "
                                               "max_iter int, cv_accuracy double, test_accuracy double, "
                                               "test_auc double, fit_seconds double")
