@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,21 +157,38 @@ class Components:
         return out
 
 
+def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """Sample covariance matrix of the columns: MLlib's Pearson correlation (one Gramian pass on
+    the executors) scaled by the standard deviations (one aggregate).  Only the d x d matrix
+    reaches the driver; a constant column has zero covariance with everything."""
+    vectors = assemble(df.select(*columns), columns, "__x")
+    corr = Correlation.corr(vectors, "__x", "pearson").first()[0].toArray()
+    sd_row = df.agg(*[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    sd = np.array([0.0 if sd_row[f"s{i}"] is None else sd_row[f"s{i}"] for i in range(len(columns))])
+    corr = np.where(np.isfinite(corr), corr, 0.0)
+    np.fill_diagonal(corr, 1.0)
+    return corr * np.outer(sd, sd)
+
+
 def fit_components(df: DataFrame, features: Sequence[str]) -> Components:
     """All principal components of the columns' covariance, largest variance first.
 
-    MLlib forms the d x d covariance in one distributed pass and decomposes it on the driver.
-    Each component's sign is fixed so that its largest-magnitude loading is positive.
+    The covariance comes from one distributed pass; its eigen-decomposition (d x d, d the
+    number of features) runs on the driver.  Each component's sign is fixed so that its
+    largest-magnitude loading is positive.
     """
-    d = len(features)
-    vectors = assemble(df.select(*features), features, "__x")
-    model = PCA(k=d, inputCol="__x", outputCol="__p").fit(vectors)
-    pc = model.pc.toArray().T.copy()
-    for i in range(d):
+    cov = covariance_matrix(df, features)
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1]
+    values = np.clip(values[order], 0.0, None)
+    pc = vectors[:, order].T.copy()
+    for i in range(len(features)):
         j = int(np.argmax(np.abs(pc[i])))
         if pc[i, j] < 0:
             pc[i] = -pc[i]
-    return Components(list(features), pc, model.explainedVariance.toArray())
+    total = values.sum()
+    ratio = values / total if total > 0 else np.zeros_like(values)
+    return Components(list(features), pc, ratio)
 
 
 def components_frame(spark, comps: Components, k: int) -> DataFrame:
