@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -118,20 +119,48 @@ def feature_names(recipe: Recipe) -> list[str]:
     return list(recipe.codes) + list(recipe.numeric)
 
 
-def fit_variant(train: DataFrame, recipe: Recipe, settings: Settings = Settings(), label: str = "label",
-                components: Components | None = None) -> VariantModel:
-    """Fit the variant's scaler and components on ``train`` (unless components are given), then
-    the logistic model on its feature vectors."""
+def fit_inputs(train: DataFrame, recipe: Recipe, components: Components | None = None
+               ) -> tuple[MinMax | None, Components | None]:
+    """The variant's scaler and principal components fitted on ``train`` (None where unused)."""
     scaler = fit_minmax(train, recipe.numeric) if recipe.scale else None
     comps = components
     if recipe.k is not None and comps is None:
         scaled = train.select(*scaler.expressions(), *recipe.codes)
         comps = fit_components(scaled, recipe.scaled_names() + list(recipe.codes))
+    return scaler, comps
+
+
+# Rows per partition of the feature vectors a fit iterates over (33 doubles each, ~70 MB).
+ROWS_PER_PARTITION = 250_000
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions for ``rows`` training rows: each optimiser iteration is one task per
+    partition, so small inputs iterate faster in few partitions and large ones spread out."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
+def fit_variant(train: DataFrame, recipe: Recipe, settings: Settings = Settings(), label: str = "label",
+                components: Components | None = None,
+                inputs: tuple[MinMax | None, Components | None] | None = None,
+                partitions: int | None = None) -> VariantModel:
+    """Fit the variant's scaler and components on ``train`` (unless given in ``inputs`` or
+    ``components``), then the logistic model on its feature vectors (in at most ``partitions``
+    partitions when given)."""
+    scaler, comps = inputs if inputs is not None else fit_inputs(train, recipe, components)
+    # The optimiser reads its input once per iteration plus for its statistics: keep the
+    # feature vectors in memory (spilling to disk) for the duration of the fit.
     vectors = _features(train, recipe, scaler, comps, [label])
-    lr = LogisticRegression(featuresCol="features", labelCol=label, family="binomial",
-                            regParam=settings.reg_param, elasticNetParam=settings.elastic_net_param,
-                            maxIter=settings.max_iter, tol=settings.tol)
-    model = lr.fit(vectors)
+    if partitions is not None and partitions < vectors.rdd.getNumPartitions():
+        vectors = vectors.coalesce(partitions)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = LogisticRegression(featuresCol="features", labelCol=label, family="binomial",
+                                regParam=settings.reg_param, elasticNetParam=settings.elastic_net_param,
+                                maxIter=settings.max_iter, tol=settings.tol)
+        model = lr.fit(vectors)
+    finally:
+        vectors.unpersist()
     return VariantModel(recipe, scaler, comps, model, settings, feature_names(recipe))
 
 
@@ -163,31 +192,66 @@ def cross_validate(train: DataFrame, recipe: Recipe, grid: Sequence[Settings], f
 
     Ties go to the first point in grid order.  With ``apply_grid=False`` the grid's settings do
     not reach the model (every point is the default unpenalised fit), so equal settings are
-    fitted once per fold and share their score.  Fits run ``parallelism`` at a time.
+    fitted once per fold and share their score.  Scalers and components depend only on the fold,
+    so they are fitted once per fold.  Fits run ``parallelism`` at a time.
     """
     start = time.time()
     grid = list(grid)
     effective = [g if apply_grid else Settings() for g in grid]
     unique = list(dict.fromkeys(effective))
-    tasks = [(s, f) for s in unique for f in range(folds)]
 
-    def run(task):
-        s, f = task
-        fitted = fit_variant(train.where(F.col(fold_col) != f), recipe, s, label)
-        held = fitted.transform(train.where(F.col(fold_col) == f), [label])
-        row = held.agg(F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("a")).first()
-        return task, row["a"]
+    def prepare(f: int):
+        return fit_inputs(train.where(F.col(fold_col) != f), recipe)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+        inputs = dict(zip(range(folds), pool.map(prepare, range(folds))))
+
+    # Settings that differ only in max_iter share one optimisation path: a fit that converged in
+    # fewer iterations than a smaller cap is exactly the fit under that cap, so it is reused.
+    families: dict[tuple, list[Settings]] = {}
+    for s in unique:
+        families.setdefault((s.reg_param, s.elastic_net_param, s.tol), []).append(s)
+    tasks = [(members, f) for members in families.values() for f in range(folds)]
+
+    def held_out_accuracy(model: VariantModel, f: int) -> float | None:
+        held = model.transform(train.where(F.col(fold_col) == f), [label])
+        return held.agg(F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("a")).first()["a"]
 
+    parts = fit_partitions(train.count())
+
+    def run(task):
+        members, f = task
+        fold_train = train.where(F.col(fold_col) != f)
+        out = {}
+        model, iterations, score = None, None, None
+        for s in sorted(members, key=lambda m: -m.max_iter):
+            if model is None or iterations is None or iterations >= s.max_iter:
+                model = fit_variant(fold_train, recipe, s, label, inputs=inputs[f], partitions=parts)
+                iterations = _iterations(model)
+                score = held_out_accuracy(model, f)
+            out[(s, f)] = score
+        return out
+
+    scores: dict = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = dict(pool.map(run, tasks))
+        for part in pool.map(run, tasks):
+            scores.update(part)
     means = []
     for s in effective:
         vals = [scores[(s, f)] for f in range(folds) if scores[(s, f)] is not None]
         means.append(sum(vals) / len(vals) if vals else float("nan"))
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
-    model = fit_variant(train, recipe, effective[best], label)
+    model = fit_variant(train, recipe, effective[best], label, partitions=parts)
     return TuningResult(grid, means, best, model, time.time() - start)
 
 
+def _iterations(model: VariantModel) -> int | None:
+    """Optimiser iterations the fit used, when MLlib kept its training summary."""
+    try:
+        return int(model.model.summary.totalIterations) if model.model.hasSummary else None
+    except Exception:
+        return None
+
+
 def coefficient_frame(spark: SparkSession, model: VariantModel) -> DataFrame:
     return spark.createDataFrame(model.coefficient_rows(), "position int, term string, coefficient double")
