@@ -14,7 +14,7 @@ from cardiolens.operators.metrics import accuracy, roc_auc
 from cardiolens.operators.models import Settings, coefficient_frame, cross_validate, fit_variant, study_grid
 from cardiolens.plans import study
 from cardiolens.sources.tables import shared_work_dir
-from cardiolens.sources.writers import write_csv
+from cardiolens.sources.files import write_csv
 
 TIGHT = Settings(max_iter=1000, tol=1e-10)
 SCALED_VECTOR = list(schema.SCALED_COLUMNS) + list(schema.CODE_COLUMNS)

@@ -28,7 +28,7 @@ from cardiolens.operators.features import CodeBook, fit_codes, fit_components, o
 from cardiolens.operators.metrics import accuracy, confusion_counts, roc_auc, roc_points
 from cardiolens.operators.models import (VARIANTS, Recipe, Settings, TuningResult, VariantModel, cross_validate,
                                          evaluate, fit_variant, study_grid)
-from cardiolens.sources.writers import report_frame, report_lines, write_csv, write_reports
+from cardiolens.sources.files import report_frame, report_lines, write_csv, write_reports
 
 SEED = 42
 LABEL_COL = "label"

@@ -149,7 +149,7 @@ def test_predictions_follow_threshold(spark, sf001):
 
 
 def test_variance_csv_round_trip(spark, sf001, tmp_path):
-    from cardiolens.sources.writers import read_csv, write_csv
+    from cardiolens.sources.files import read_csv, write_csv
     table = jobs.pca_variance_export(spark, sf001)
     path = str(tmp_path / "variance")
     write_csv(table, path, ["Principal Component", "Explained Variance Ratio"])
