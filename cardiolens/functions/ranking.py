@@ -36,13 +36,16 @@ def running_sums(
     bucket: Column | None = None,
     descending: bool = False,
     tiebreak: Sequence[str] = (),
+    probability_scale: bool = False,
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over the rows of the same group up to and including
     this one, in ``order_col`` order (ties broken by ``tiebreak`` or arbitrarily).
 
     ``bucket`` may give a ready bucket number in [0, buckets) that is monotone in the order
     (for example a uniform random key times ``buckets``); otherwise buckets have equal width
-    between each group's minimum and maximum of ``order_col``.
+    between each group's minimum and maximum of ``order_col``.  With ``probability_scale`` the
+    widths are equal on the log-odds of ``order_col`` (a probability), so scores crowded near 0
+    or 1 still spread over many buckets; the order itself is unchanged.
     """
     group_cols = list(group_cols)
     work = df
@@ -53,13 +56,18 @@ def running_sums(
     sign = -1.0 if descending else 1.0
     work = work.withColumn("__ord", F.col(order_col).cast("double") * F.lit(sign))
     if bucket is None:
-        ranges = work.groupBy(*keys).agg(F.min("__ord").alias("__lo"), F.max("__ord").alias("__hi"))
+        value = F.col(order_col).cast("double")
+        if probability_scale:
+            p = F.least(F.greatest(value, F.lit(1e-12)), F.lit(1.0 - 1e-12))
+            value = F.log(p / (F.lit(1.0) - p))
+        work = work.withColumn("__key", value * F.lit(sign))
+        ranges = work.groupBy(*keys).agg(F.min("__key").alias("__lo"), F.max("__key").alias("__hi"))
         work = _join_on(work, ranges, keys)
         span = F.col("__hi") - F.col("__lo")
-        raw = F.floor((F.col("__ord") - F.col("__lo")) / span * F.lit(buckets))
+        raw = F.floor((F.col("__key") - F.col("__lo")) / span * F.lit(buckets))
         work = work.withColumn(
             "__b", F.when(span <= 0, F.lit(0)).otherwise(F.least(raw, F.lit(buckets - 1))).cast("int")
-        ).drop("__lo", "__hi")
+        ).drop("__lo", "__hi", "__key")
     else:
         work = work.withColumn("__b", bucket.cast("int"))
     totals = work.groupBy(*keys, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])

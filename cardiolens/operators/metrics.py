@@ -56,11 +56,15 @@ def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", sco
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
 
 
-def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
+            probability_scores: bool = True) -> DataFrame:
     """Per group: positives P, negatives N and the exact AUC, the share of (positive, negative)
-    pairs ranked correctly with ties counting half; null when a class is absent."""
+    pairs ranked correctly with ties counting half; null when a class is absent.
+
+    ``probability_scores`` says scores lie in [0, 1], so the running sums bucket them on the
+    log-odds scale; the result is exact either way."""
     counts = score_counts(df, groups, label, score)
-    ordered = running_sums(counts, groups, "score", ["neg"])
+    ordered = running_sums(counts, groups, "score", ["neg"], probability_scale=probability_scores)
     below = F.col("cum_neg") - F.col("neg")
     per = ordered.groupBy(*groups).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
@@ -70,12 +74,14 @@ def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: s
     return per.select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
 
 
-def roc_points(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_points(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
+               probability_scores: bool = True) -> DataFrame:
     """ROC curve per group with both classes present: point 0 at (0, 0) without threshold,
     then one point per distinct score in descending order with fpr and tpr of rows scoring at
     least that much.  Also returns the counts fp and tp behind each point."""
     counts = score_counts(df, groups, label, score).withColumn("one", F.lit(1))
-    ordered = running_sums(counts, groups, "score", ["pos", "neg", "one"], descending=True)
+    ordered = running_sums(counts, groups, "score", ["pos", "neg", "one"], descending=True,
+                           probability_scale=probability_scores)
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where(
         (F.col("P") > 0) & (F.col("N") > 0))
     points = ordered.join(totals, list(groups)).select(
@@ -113,7 +119,7 @@ def thin_roc_points(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def binned_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
-                   bins: int = 1000) -> DataFrame:
+                   bins: int = 1000, probability_scores: bool = True) -> DataFrame:
     """Approximate AUC from at most ``bins`` thresholds per group.
 
     Distinct scores are numbered in descending order and cut into ``bins`` runs of consecutive
@@ -121,7 +127,8 @@ def binned_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", s
     trapezoids over at most ``bins`` points per group.
     """
     counts = score_counts(df, groups, label, score).withColumn("one", F.lit(1))
-    ordered = running_sums(counts, groups, "score", ["one"], descending=True)
+    ordered = running_sums(counts, groups, "score", ["one"], descending=True,
+                           probability_scale=probability_scores)
     sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
     with_bin = ordered.join(sizes, list(groups)).withColumn(
         "bin", F.floor((F.col("cum_one") - 1) * bins / F.col("__d")).cast("int"))

@@ -66,3 +66,16 @@ def test_running_sums_many_buckets_match_window(spark):
     pdf = df.toPandas().sort_values(["g", "x"])
     pdf["c"] = pdf.groupby("g")["v"].cumsum()
     assert got == {(g, x): c for g, x, c in zip(pdf.g, pdf.x, pdf.c)}
+
+
+def test_running_sums_on_probability_scale_match_window(spark):
+    from cardiolens.functions.ranking import running_sums
+    # probabilities crowded near 0 and 1, including both ends exactly
+    values = [10 ** -(k % 13) for k in range(300)] + [1 - 10 ** -(k % 9) for k in range(300)] + [0.0, 1.0, 0.5]
+    df = spark.createDataFrame([("g", float(v), 1) for v in values], "g string, x double, v int")
+    df = df.groupBy("g", "x").agg(F.sum("v").alias("v"))
+    for desc in (False, True):
+        got = {r.x: r.cum_v for r in running_sums(df, ["g"], "x", ["v"], buckets=16, descending=desc,
+                                                  probability_scale=True).collect()}
+        pdf = df.toPandas().sort_values("x", ascending=not desc)
+        assert got == dict(zip(pdf.x, pdf.v.cumsum()))
