@@ -49,11 +49,16 @@ def confusion_wide(df: DataFrame, groups: Sequence[str], label: str = "label",
         F.count_if((y == 1.0) & (p == 0.0)).alias("fn"), F.count_if((y == 1.0) & (p == 1.0)).alias("tp"))
 
 
-def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
-    """(groups, score, pos, neg): label-1 and other rows per distinct score."""
+def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
+                 materialise: bool = True) -> DataFrame:
+    """(groups, score, pos, neg): label-1 and other rows per distinct score.
+
+    The running sums read this table in several branches (ranges, bucket totals, windows); with
+    ``materialise`` it is checkpointed once, so the scored rows are scanned and shuffled once."""
     positive = F.col(label) == 1.0
-    return df.groupBy(*groups, F.col(score).alias("score")).agg(
+    counts = df.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
+    return counts.checkpoint(eager=True) if materialise else counts
 
 
 def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
