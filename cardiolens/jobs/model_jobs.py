@@ -13,7 +13,7 @@ from cardiolens.operators.cleaning import recode_values
 from cardiolens.operators.metrics import accuracy, roc_auc
 from cardiolens.operators.models import Settings, coefficient_frame, cross_validate, fit_variant, study_grid
 from cardiolens.plans import study
-from cardiolens.sources.tables import shared_work_dir
+from cardiolens.sources.tables import materialise, shared_work_dir
 from cardiolens.sources.files import write_csv
 
 TIGHT = Settings(max_iter=1000, tol=1e-10)
@@ -133,8 +133,8 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     book = features.fit_codes(clean, schema.CATEGORICAL_FEATURES)
     rows = sampling.split_then_oversample(clean, schema.LABEL, 0.2, study.SEED, [schema.KEY])
     train = study.label_and_codes(rows.where(F.col("split") == "train"), book)
-    train = sampling.assign_folds(train, 3, study.SEED, [schema.KEY]).select(
-        study.LABEL_COL, "fold", *schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS).checkpoint(eager=True)
+    train = materialise(sampling.assign_folds(train, 3, study.SEED, [schema.KEY]).select(
+        study.LABEL_COL, "fold", *schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS))
     result = cross_validate(train, study.recipe("raw"), study_grid(), folds=3)
     out = [(g.reg_param, g.elastic_net_param, g.max_iter, result.mean_accuracy[i], i == result.best_index)
            for i, g in enumerate(result.grid)]
@@ -147,7 +147,7 @@ def train_test_accuracy_auc(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
     split = sampling.assign_split(clean, 0.2, study.SEED, [schema.KEY])
     book = features.fit_codes(split.where(F.col("split") == "train"), schema.CATEGORICAL_FEATURES)
-    data = study.label_and_codes(split, book).checkpoint(eager=True)
+    data = materialise(study.label_and_codes(split, book))
     model = fit_variant(data.where(F.col("split") == "train"), study.recipe("raw"), Settings())
     scored = model.transform(data, ["split", study.LABEL_COL]).withColumnRenamed(study.LABEL_COL, "label")
     acc = accuracy(scored, ["split"]).select("split", F.col("n").alias("rows"), "accuracy")

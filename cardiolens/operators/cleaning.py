@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cardiolens import schema
 from cardiolens.functions.stats import rank_quantile, sketch_quantiles
+from cardiolens.sources.tables import materialise as checkpointed
 
 RecodeRules = Mapping[str, Mapping[str, str]]
 
@@ -184,7 +185,7 @@ def clean_survey(
         # The fences need one pass per column and every later step reads the result: write the
         # deduplicated rows once to the shared checkpoint folder instead of re-running the
         # deduplicating shuffle for each of them.
-        deduplicated = deduplicated.checkpoint(eager=True)
+        deduplicated = checkpointed(deduplicated)
     if outlier_columns is None:
         outlier_columns = numeric_feature_columns(deduplicated, exclude=[schema.KEY, schema.LABEL])
     fences = outlier_fences(deduplicated, outlier_columns, relative_error)

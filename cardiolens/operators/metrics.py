@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.functions.ranking import running_sums
+from cardiolens.sources.tables import materialise as checkpointed
 
 
 def scored_rows(df: DataFrame, prediction: str = "prediction", score: str = "score") -> DataFrame:
@@ -58,7 +59,7 @@ def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", sco
     positive = F.col(label) == 1.0
     counts = df.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
-    return counts.checkpoint(eager=True) if materialise else counts
+    return checkpointed(counts) if materialise else counts
 
 
 def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",

@@ -28,6 +28,7 @@ from cardiolens.operators.features import CodeBook, fit_codes, fit_components, o
 from cardiolens.operators.metrics import accuracy, confusion_counts, roc_auc, roc_points
 from cardiolens.operators.models import (VARIANTS, Recipe, Settings, TuningResult, VariantModel, cross_validate,
                                          evaluate, fit_variant, study_grid)
+from cardiolens.sources.tables import materialise
 from cardiolens.sources.files import report_frame, report_lines, write_csv, write_reports
 
 SEED = 42
@@ -50,7 +51,7 @@ def model_columns() -> list[str]:
 def _materialise(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared checkpoint folder: later fits re-read it instead of re-running
     cleaning and sampling, and a lost executor costs a re-read, not a recomputation."""
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 @dataclass

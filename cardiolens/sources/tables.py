@@ -23,3 +23,18 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the cluster's shared checkpoint folder, cutting its lineage.
+
+    The folder is the session's ``spark.checkpoint.dir``; when the context has no checkpoint
+    folder yet (the setting was given after it started), the session's setting is adopted.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
