@@ -68,3 +68,11 @@ def test_numeric_feature_columns(spark, sf001):
     assert [r.column_name for r in rows] == ["physical_health_days", "mental_health_days", "sleep_hours",
                                              "height_in_meters", "weight_in_kilograms", "bmi"]
     assert {r.data_type for r in rows} == {"double"}
+
+
+def test_materialise_cuts_lineage(spark, sf001):
+    from cardiolens.sources.tables import materialise
+    df = spark.read.parquet(f"{sf001}/survey_responses.parquet").select("response_id", "state")
+    out = materialise(df.where("state IS NOT NULL"))
+    plan = out._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "parquet" not in plan and out.count() == df.where("state IS NOT NULL").count()
