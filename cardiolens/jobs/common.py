@@ -9,14 +9,17 @@ from cardiolens.sources.tables import read_table
 
 
 def survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered interview records, re-deliveries included."""
     return read_table(spark, folder, "survey_responses")
 
 
 def recode_rules(spark: SparkSession, folder: str) -> dict[str, dict[str, str]]:
+    """The answer rewrites as ``{column: {raw: clean}}`` (a small lookup table)."""
     return recode_rules_from_table(read_table(spark, folder, "recode_rules"))
 
 
 def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored scores of the five model variants per response and split."""
     return read_table(spark, folder, "risk_scores")
 
 
