@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cardiolens.sources.tables import shared_work_dir
+
+
+def land(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    Later steps then start from the written rows: a lost executor costs no recomputation, and
+    each reader loads only the columns it needs.
+    """
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
