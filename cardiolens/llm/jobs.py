@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiolens.llm import packing
+from cardiolens.llm import packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -17,3 +18,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokenizer = packing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packing.pack(packing.token_pieces(read_table(spark, folder, "documents"), tokenizer))
+
+
+def strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that occur earlier are cut."""
+    cut = suffix_arrays.remove_repeated_strings(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.stop - x.start)
+                      .alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages of 13 words from earlier documents are cut."""
+    cut = suffix_trees.remove_repeated_passages(read_table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

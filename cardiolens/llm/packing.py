@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.llm.landing import land
+from cardiolens.llm.scan import slices
 from cardiolens.llm.tokens import word_encoder
 
 CAPACITY = 2048
@@ -50,22 +51,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_json)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BATCH_BYTES):
                 yield _cut_batch(part, encoder, capacity, end_id, keep_ids)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA + extra)
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose ``column`` holds about ``most`` bytes each, however long single texts are."""
-    import pyarrow.compute as pc
-    size = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(size) // most
-    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-2)) if len(part) else []
-    for a, b in zip(edges[:-1], edges[1:]):
-        yield batch.slice(a, b - a)
-
-
 def _cut_batch(batch, encoder, capacity, end_id, keep_ids):
     ids, start = encoder.encode(batch["text"])
     doc, piece, begin, length, crc, kept = [], [], [], [], [], []
