@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import packing, suffix_arrays, suffix_trees
+from cardiolens.llm import fm_index, packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -33,3 +33,11 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = suffix_trees.remove_repeated_passages(read_table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words."""
+    found = fm_index.remove_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

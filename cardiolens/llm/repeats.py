@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.landing import land
-from cardiolens.llm.scan import OF_BYTE, mix, rolling_hash, slices, stretches, text_bytes, words
+from cardiolens.llm.scan import OF_BYTE, mix, ranges, rolling_hash, slices, stretches, text_bytes, words
 
 GROUP_STRETCHES = 20_000
 SPAN = 1 << 10  # a span is its first window's position times this, plus its number of windows
@@ -56,12 +56,6 @@ class Symbols:
             self.end = self.begin + 1
 
 
-def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """begin, begin+1, ... for ``length`` steps, for all pairs end to end."""
-    before = np.cumsum(length) - length
-    return np.repeat(begin - before, length) + np.arange(int(length.sum()))
-
-
 def covered_spans(docs: DataFrame, what: Repeats, find_shared: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """All windows that occur earlier: doc_id and ``spans``, an array of positions (see ``SPAN``).
 

@@ -82,6 +82,33 @@ def words(data: np.ndarray, start: np.ndarray, breaks: np.ndarray = WHITE) -> Wo
     return Words(begin, end, np.searchsorted(begin, start), hashes)
 
 
+def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """begin, begin+1, ... for ``length`` steps, for all pairs end to end."""
+    before = np.cumsum(length) - length
+    return np.repeat(begin - before, length) + np.arange(int(length.sum()))
+
+
+def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two columns, sorted."""
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
+
+
+def without_words(texts: pa.Array, data: np.ndarray, start: np.ndarray, begin: np.ndarray, gone: np.ndarray) -> pa.Array:
+    """The texts less some words; each takes along what follows it up to the next word or the
+    text's end. ``begin`` holds the first byte of every word, ``gone`` the indexes of those to remove."""
+    follows = np.append(begin[1:], len(data))
+    ends = start[np.searchsorted(start, begin, "right")]
+    keep = np.ones(len(data), bool)
+    keep[ranges(begin[gone], (np.minimum(follows, ends) - begin)[gone])] = False
+    offsets = np.concatenate([[0], np.cumsum(keep)])[start].astype(np.int32)
+    valid = None if not texts.null_count else pa.array(texts.is_valid()).buffers()[1]
+    return pa.Array.from_buffers(pa.string(), len(texts), [valid, pa.py_buffer(offsets), pa.py_buffer(data[keep])])
+
+
 def rolling_hash(symbols: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` symbols from each position on, by joining hashes of doubled length."""
     out, have, step = symbols, 1, 1

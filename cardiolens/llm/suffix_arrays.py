@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardiolens.llm.repeats import SPAN, Repeats, Symbols, covered_spans, covered_symbols, ranges
-from cardiolens.llm.scan import slices, text_bytes
+from cardiolens.llm.repeats import SPAN, Repeats, Symbols, covered_spans, covered_symbols
+from cardiolens.llm.scan import ranges, slices, text_bytes
 
 LENGTH = 100
 PHRASE = 24

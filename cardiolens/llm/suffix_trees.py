@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardiolens.llm.repeats import SPAN, Repeats, Symbols, covered_spans, covered_symbols, ranges
-from cardiolens.llm.scan import slices
+from cardiolens.llm.repeats import SPAN, Repeats, Symbols, covered_spans, covered_symbols
+from cardiolens.llm.scan import ranges, slices, without_words
 
 LENGTH = 13
 PHRASE = 4
@@ -71,17 +71,6 @@ def _cut_batch(batch: pa.RecordBatch, length: int, carry: Sequence[str]) -> pa.R
     symbols = Symbols(batch["text"], of_words=True)
     gone = covered_symbols(batch["spans"], symbols.first, length)
     removed = np.concatenate([[0], np.cumsum(gone)])[symbols.first]
-    # A removed word takes along everything up to the next word or the end of its text.
-    follows = np.append(symbols.begin[1:], len(symbols.data))
-    ends = symbols.start[np.searchsorted(symbols.start, symbols.begin, "right")]
-    stop = np.minimum(follows, ends)
-    keep = np.ones(len(symbols.data), bool)
-    keep[ranges(symbols.begin[gone], (stop - symbols.begin)[gone])] = False
-    offsets = np.concatenate([[0], np.cumsum(keep)])[symbols.start].astype(np.int32)
-    text = pa.Array.from_buffers(pa.string(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(symbols.data[keep])])
-    missing = batch["text"].is_null()
-    if missing.true_count:
-        import pyarrow.compute as pc
-        text = pc.if_else(missing, pa.scalar(None, pa.string()), text)
+    text = without_words(batch["text"], symbols.data, symbols.start, symbols.begin, np.flatnonzero(gone))
     return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": text} | {c: batch[c] for c in carry}
                                       | {"n_words": np.diff(symbols.first), "n_removed": np.diff(removed)})
