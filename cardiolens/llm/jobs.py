@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import fm_index, packing, suffix_arrays, suffix_trees
+from cardiolens.llm import fm_index, minhash, packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one kept."""
+    found = minhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
