@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import fm_index, minhash, packing, suffix_arrays, suffix_trees
+from cardiolens.llm import bit_slices, fm_index, minhash, packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -47,3 +47,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one kept."""
     found = minhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows of highest inner product for every fiftieth embedding, among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return bit_slices.top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
