@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bit_slices, fm_index, minhash, packing, suffix_arrays, suffix_trees
+from cardiolens.llm import bit_slices, fm_index, language, minhash, packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -53,3 +53,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows of highest inner product for every fiftieth embedding, among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return bit_slices.top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    identifier = language.fit_identifier(docs.filter(~held_out))
+    return language.identify(docs, identifier).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
