@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bit_slices, fm_index, language, minhash, packing, suffix_arrays, suffix_trees
+from cardiolens.llm import bit_slices, fm_index, html_text, language, minhash, packing, suffix_arrays, suffix_trees
 from cardiolens.sources.tables import read_table
 
 
@@ -61,3 +61,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     identifier = language.fit_identifier(docs.filter(~held_out))
     return language.identify(docs, identifier).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = read_table(spark, folder, "pages")
+    texts = html_text.extract_main_text(pages, html_text.fit_judge(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

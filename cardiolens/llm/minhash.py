@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     """
     signed = land(signatures(docs, shingle), "signatures")
     sets = ["set_a", "set_b", "n_shingles"]
-    classes = signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("head"))
+    # Written first, so that the join below may split the documents of a class among tasks.
+    classes = land(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("head")), "heads")
     member = land(signed.select("doc_id", *sets).join(classes, sets, "left").select("doc_id", "n_shingles", "head"), "classes")
     heads = signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
