@@ -220,4 +220,4 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = texts.withColumn("part", F.pmod("cell", F.lit(parts))).groupBy("part").applyInArrow(confirmed, "a long, b long")
     found = connected(links).withColumnRenamed("id", "head")
     return member.join(found, "head", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "head", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("component_id"))

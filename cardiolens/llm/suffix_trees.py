@@ -64,12 +64,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, phrase: int
     kept = docs.select("doc_id", "text", *carry)
     types = {f.name: f.dataType.simpleString() for f in kept.schema}
     schema = ", ".join(f"`{c}` {types[c]}" for c in ["doc_id", "text", *carry])
-    return kept.join(spans, "doc_id", "left").mapInArrow(cut, f"{schema}, n_words long, n_removed long")
+    return kept.join(spans.withColumnRenamed("spans", "_covered"), "doc_id", "left").mapInArrow(cut, f"{schema}, n_words long, n_removed long")
 
 
 def _cut_batch(batch: pa.RecordBatch, length: int, carry: Sequence[str]) -> pa.RecordBatch:
     symbols = Symbols(batch["text"], of_words=True)
-    gone = covered_symbols(batch["spans"], symbols.first, length)
+    gone = covered_symbols(batch["_covered"], symbols.first, length)
     removed = np.concatenate([[0], np.cumsum(gone)])[symbols.first]
     text = without_words(batch["text"], symbols.data, symbols.start, symbols.begin, np.flatnonzero(gone))
     return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": text} | {c: batch[c] for c in carry}
