@@ -7,6 +7,7 @@ after any task retry, and in a restarted job.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -29,18 +30,20 @@ def poisson_count(u: Column, mean: float) -> Column:
     """
     if mean < 0 or not math.isfinite(mean):
         raise ValueError(f"Poisson mean must be finite and non-negative, got {mean}")
-    if mean > 500:
-        raise ValueError("Poisson means above 500 are not supported by the inverse-CDF draw")
+    if mean > 500:  # a sum of independent smaller counts, each with a number hashed from ``u``
+        parts = math.ceil(mean / 500)
+        draws = [poisson_count(uniform(i, "poisson", u), mean / parts) for i in range(parts)]
+        return functools.reduce(lambda a, b: a + b, draws)
     if mean == 0:
         return F.lit(0)
     p = math.exp(-mean)
     cdf = p
     k = 0
     expr = F.when(u < F.lit(cdf), F.lit(0))
-    while cdf < 1.0 - 1e-16 and k < 10_000:
+    while cdf < 1.0 - 1e-16:
         k += 1
         p *= mean / k
-        if p == 0.0 and k > mean:
+        if p < 1e-17 and k > mean:
             break
         cdf += p
         expr = expr.when(u < F.lit(cdf), F.lit(k))

@@ -1,30 +1,19 @@
 """Running totals along an order, computed in parallel.
 
 A window over a whole group runs in one task, which does not scale when a group is large.
-Here each group is cut into value buckets of the ordering column; running sums run per
-bucket, and each bucket adds the totals of the buckets before it, taken from a small
-per-bucket table.
+Here all rows are dealt out in order, in ranges of about equal size that Spark finds by
+sampling, so a crowded stretch of values spreads over as many tasks as it needs.  Running
+sums run within each range, and each range adds the totals of the ranges before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` with nulls matching nulls, keeping one copy of each key."""
-    if not keys:
-        return left.join(right, "__one")
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys]
-    joined = left.join(r, cond)
-    return joined.drop(*[f"__r_{k}" for k in keys])
+from cardiolens.sources.tables import materialise
 
 
 def running_sums(
@@ -32,57 +21,27 @@ def running_sums(
     group_cols: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    bucket: Column | None = None,
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    probability_scale: bool = False,
 ) -> DataFrame:
-    """Add ``cum_<v>``: the sum of ``v`` over the rows of the same group up to and including
-    this one, in ``order_col`` order (ties broken by ``tiebreak`` or arbitrarily).
-
-    ``bucket`` may give a ready bucket number in [0, buckets) that is monotone in the order
-    (for example a uniform random key times ``buckets``); otherwise buckets have equal width
-    between each group's minimum and maximum of ``order_col``.  With ``probability_scale`` the
-    widths are equal on the log-odds of ``order_col`` (a probability), so scores crowded near 0
-    or 1 still spread over many buckets; the order itself is unchanged.
-    """
-    group_cols = list(group_cols)
-    work = df
-    keys = group_cols
-    if not group_cols:
-        work = work.withColumn("__one", F.lit(0))
-        keys = ["__one"]
-    sign = -1.0 if descending else 1.0
-    work = work.withColumn("__ord", F.col(order_col).cast("double") * F.lit(sign))
-    if bucket is None:
-        value = F.col(order_col).cast("double")
-        if probability_scale:
-            p = F.least(F.greatest(value, F.lit(1e-12)), F.lit(1.0 - 1e-12))
-            value = F.log(p / (F.lit(1.0) - p))
-        work = work.withColumn("__key", value * F.lit(sign))
-        ranges = work.groupBy(*keys).agg(F.min("__key").alias("__lo"), F.max("__key").alias("__hi"))
-        work = _join_on(work, ranges, keys)
-        span = F.col("__hi") - F.col("__lo")
-        raw = F.floor((F.col("__key") - F.col("__lo")) / span * F.lit(buckets))
-        work = work.withColumn(
-            "__b", F.when(span <= 0, F.lit(0)).otherwise(F.least(raw, F.lit(buckets - 1))).cast("int")
-        ).drop("__lo", "__hi", "__key")
-    else:
-        work = work.withColumn("__b", bucket.cast("int"))
-    totals = work.groupBy(*keys, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
-    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "__b",
-        *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in value_cols],
-    )
-    work = _join_on(work, offsets, keys + ["__b"])
-    within = (Window.partitionBy(*keys, "__b")
-              .orderBy("__ord", *tiebreak)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for v in value_cols:
-        work = work.withColumn(f"cum_{v}", F.col(f"__o_{v}") + F.sum(v).over(within))
-    drop = ["__ord", "__b"] + [f"__o_{v}" for v in value_cols]
-    if not group_cols:
-        drop.append("__one")
-    return work.drop(*drop)
+    """Add ``cum_<v>``, the sum of ``v`` over the rows of the same group up to and including this
+    one in ``order_col`` order (ties broken by ``tiebreak`` or arbitrarily), and ``total_<v>``, its
+    sum over the whole group.  Rows are written once, in order."""
+    keys = list(group_cols)
+    order = [F.desc(order_col) if descending else F.asc(order_col), *map(F.asc, tiebreak)]
+    ranges = materialise(df.repartitionByRange(*map(F.asc, keys), *order).withColumn("__range", F.spark_partition_id()),
+                         "ordered")
+    sums = ranges.groupBy(*keys, "__range").agg(*[F.sum(v).alias(f"__s_{v}") for v in value_cols])
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__range").alias("__r"),
+        *[F.coalesce(F.sum(f"__s_{v}").over(before), F.lit(0)).alias(f"__before_{v}") for v in value_cols],
+        *[F.sum(f"__s_{v}").over(group).alias(f"total_{v}") for v in value_cols])
+    same = F.col("__range") == F.col("__r")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    within = Window.partitionBy(*keys, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranges.join(offsets, same)
+    return summed.select(*df.columns, *[(F.col(f"__before_{v}") + F.sum(v).over(within)).alias(f"cum_{v}") for v in value_cols],
+                         *[f"total_{v}" for v in value_cols])

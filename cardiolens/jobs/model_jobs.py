@@ -9,12 +9,12 @@ from cardiolens import schema
 from cardiolens.jobs.common import cleaning, recode_rules, survey
 from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import features, sampling
-from cardiolens.operators.cleaning import recode_values
+from cardiolens.operators.cleaning import CleanResult, RecodeRules, clean_survey, recode_values
 from cardiolens.operators.metrics import accuracy, roc_auc
 from cardiolens.operators.models import Settings, coefficient_frame, cross_validate, fit_variant, study_grid
-from cardiolens.plans import study
+from cardiolens.plans import comparisons, study
 from cardiolens.sources.tables import materialise, shared_work_dir
-from cardiolens.sources.files import write_csv
+from cardiolens.sources.files import read_headed_survey, write_csv
 
 TIGHT = Settings(max_iter=1000, tol=1e-10)
 SCALED_VECTOR = list(schema.SCALED_COLUMNS) + list(schema.CODE_COLUMNS)
@@ -164,12 +164,20 @@ def heart_risk_study(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study: train and test accuracy, AUC and tuning seconds per variant.  Reports,
     the explained-variance CSV, ROC points and confusion counts land in a run folder under the
     cluster's checkpoint folder."""
-    result = cleaning(spark, folder)
+    return _study(spark, cleaning(spark, folder))
+
+
+def _study(spark: SparkSession, result: CleanResult) -> DataFrame:
     out = shared_work_dir(spark, "heart-risk-study")
     result.stage_counts().write.parquet(f"{out}/stage_counts")
     return study.run_study(spark, result.cleaned, output_dir=out).summary
 
 
+def study_from_headed_csv(spark: SparkSession, csv_path: str, rules: RecodeRules) -> DataFrame:
+    """The whole study on headed CSV files whose records carry no id; files as in ``heart_risk_study``."""
+    return _study(spark, clean_survey(read_headed_survey(spark, csv_path), rules))
+
+
 def tune_logistic_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Each variant tuned over the 18-point grid with split-then-oversample and training-only codes."""
     out = shared_work_dir(spark, "tuned-variants")
@@ -184,6 +192,31 @@ def write_model_reports(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.reports
 
 
+def explain_risk_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each answer raises or lowers each record's predicted log-odds against the average record."""
+    model, _, data = study.raw_model_on_clean(_clean(spark, folder))
+    return comparisons.contributions(model, data, schema.KEY)
+
+
+def coefficient_stability_by_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coefficient's spread over the fits that leave out one cross-validation fold."""
+    rows = sampling.split_then_oversample(_clean(spark, folder), schema.LABEL, 0.2, study.SEED, [schema.KEY])
+    train = sampling.assign_folds(rows.where(F.col("split") == "train"), 3, study.SEED, [schema.KEY])
+    return comparisons.coefficient_stability(spark, train, TIGHT)
+
+
+def compare_tree_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression, random forest and boosted trees on the same split; coefficients and feature
+    importances land in a run folder."""
+    data, _ = study.prepare_split_first(_clean(spark, folder))
+    return comparisons.tree_models(spark, materialise(data, "coded"), shared_work_dir(spark, "tree-models"))
+
+
+def compare_missing_answer_handling(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw model trained on complete records only, and on all records with missing answers filled in."""
+    return comparisons.missing_answers(spark, survey(spark, folder), recode_rules(spark, folder))
+
+
 def _intake_recoded(spark: SparkSession, folder: str) -> DataFrame:
     return recode_values(parsed_intake(spark, folder), recode_rules(spark, folder))
 

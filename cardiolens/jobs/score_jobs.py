@@ -39,7 +39,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Every ROC point per variant and split, one per distinct score."""
-    return metrics.roc_points(_scored(spark, folder), GROUPS).drop("fp", "tp")
+    return metrics.roc_points(_scored(spark, folder), GROUPS).drop("neg", "pos")
 
 
 def roc_curve_thinned(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,15 @@ def auc_by_state(spark: SparkSession, folder: str) -> DataFrame:
     states = survey(spark, folder).select(schema.KEY, "state").dropDuplicates([schema.KEY])
     located = test.join(states, schema.KEY)
     return metrics.roc_auc(located, ["variant", "state"])
+
+
+def calibration_by_score_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean predicted probability against the observed heart-attack share per score decile."""
+    return metrics.calibration(_scored(spark, folder), GROUPS)
+
+
+def choose_alert_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's best threshold on its training rows, and what it catches among its test rows."""
+    scored = _scored(spark, folder).where(~F.isnan("score"))
+    thresholds = metrics.best_thresholds(scored.where(F.col("split") == "train"), ["variant"])
+    return metrics.alert_quality(scored.where(F.col("split") == "test"), thresholds, "variant")

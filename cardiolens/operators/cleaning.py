@@ -19,10 +19,11 @@ from cardiolens import schema
 from cardiolens.functions.stats import rank_quantile, sketch_quantiles
 from cardiolens.sources.tables import materialise as checkpointed
 
-RecodeRules = Mapping[str, Mapping[str, str]]
+# Rules by column, or a table of them (column_name, raw_value, clean_value).
+RecodeRules = Mapping[str, Mapping[str, str]] | DataFrame
 
-# Largest rule table we accept; rules become one CASE expression per column.
-MAX_RECODE_RULES = 10_000
+# Rules that become one CASE expression per column; a larger table is joined instead.
+INLINE_RULES = 1_000
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -33,12 +34,11 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def recode_rules_from_table(rules: DataFrame) -> dict[str, dict[str, str]]:
-    """Collect a rule table (rule_id, column_name, raw_value, clean_value) into
-    ``{column: {raw: clean}}``; the lowest rule_id wins for a repeated raw value."""
-    n = rules.count()
-    if n > MAX_RECODE_RULES:
-        raise ValueError(f"{n} recode rules exceed the limit of {MAX_RECODE_RULES}")
+def recode_rules_from_table(rules: DataFrame) -> RecodeRules:
+    """The rules of a table (rule_id, column_name, raw_value, clean_value), the lowest rule_id winning
+    for a repeated raw value: ``{column: {raw: clean}}``, or a table if there are many."""
+    if rules.count() > INLINE_RULES:
+        return rules.groupBy("column_name", "raw_value").agg(F.min_by("clean_value", "rule_id").alias("clean_value"))
     out: dict[str, dict[str, str]] = {}
     for row in rules.orderBy("rule_id").collect():
         out.setdefault(row["column_name"], {}).setdefault(row["raw_value"], row["clean_value"])
@@ -47,7 +47,16 @@ def recode_rules_from_table(rules: DataFrame) -> dict[str, dict[str, str]]:
 
 def recode_values(df: DataFrame, rules: RecodeRules) -> DataFrame:
     """Replace values that equal a rule's raw text exactly (case, spaces, Unicode) by its
-    clean text; everything else, nulls included, passes through.  One projection."""
+    clean text; everything else, nulls included, passes through.  One projection, or one join per
+    column for a table of rules."""
+    if isinstance(rules, DataFrame):
+        columns = df.columns
+        for (column,) in rules.select("column_name").distinct().collect():
+            if column in columns:
+                own = rules.where(F.col("column_name") == column).select(F.col("raw_value").alias("__raw"), F.struct("clean_value").alias("__rule"))
+                df = df.join(own, F.col(column) == F.col("__raw"), "left").withColumn(
+                    column, F.when(F.col("__rule").isNotNull(), F.col("__rule.clean_value")).otherwise(F.col(column))).drop("__raw", "__rule")
+        return df.select(*columns)
     updates = {}
     for column, mapping in rules.items():
         if column not in df.columns or not mapping:
@@ -177,13 +186,13 @@ def clean_survey(
 ) -> CleanResult:
     """The study's cleaning: drop incomplete rows, recode, drop fields, deduplicate, and
     filter numeric outliers column by column (numeric columns in schema order when not given,
-    without the key and the label).  With ``materialise`` the deduplicated rows are checkpointed
-    (``spark.checkpoint.dir`` must be set)."""
+    without the key and the label).  With ``materialise`` the deduplicated rows are written once
+    in the shared checkpoint folder (``spark.checkpoint.dir``)."""
     complete = drop_incomplete(df)
     deduplicated = drop_duplicates(drop_columns(recode_values(complete, rules), drop))
     if materialise:
         # The fences need one pass per column and every later step reads the result: write the
-        # deduplicated rows once to the shared checkpoint folder instead of re-running the
+        # deduplicated rows once as Parquet instead of re-running the
         # deduplicating shuffle for each of them.
         deduplicated = checkpointed(deduplicated)
     if outlier_columns is None:

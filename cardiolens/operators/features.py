@@ -8,7 +8,7 @@ aggregation pass; applying them is a projection with built-in expressions, or ML
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -17,8 +17,10 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct category values we bring to the driver as a code book.
-MAX_CODE_BOOK = 1_000_000
+from cardiolens.sources.tables import materialise
+
+# Distinct category values that a code book holds in memory; columns beyond are coded by a join.
+BOOK_VALUES = 1_000_000
 
 
 def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,35 +47,50 @@ def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass
 class CodeBook:
-    """Fitted category codes: for each column, its values in code order."""
+    """Fitted category codes: for each column, its values in code order.
+
+    A column with too many values for that has an empty list here and a table (value, code) in
+    ``tables``, with the code of null and unseen values beside it.
+    """
 
     columns: list[str]
     labels: list[list[str]]
+    tables: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
 
     def indexers(self, suffix: str = "_index") -> list[StringIndexerModel]:
         """One MLlib model per column that maps each value to its code and null or unseen
         values to the spare code (one past the last).  Single-column models keep each column's
         own label count; a multi-column model would pad shorter label lists."""
         return [StringIndexerModel.from_labels(labels, inputCol=c, outputCol=f"{c}{suffix}", handleInvalid="keep")
-                for c, labels in zip(self.columns, self.labels)]
+                for c, labels in zip(self.columns, self.labels) if c not in self.tables]
 
     def apply(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
         out = df
         for model in self.indexers(suffix):
             out = model.transform(out)
+        for c, (table, spare) in self.tables.items():
+            codes = table.select(F.col("value").alias("__value"), F.col("code").cast("double").alias("__code"))
+            out = (out.join(codes, F.col(c) == F.col("__value"), "left")
+                   .withColumn(f"{c}{suffix}", F.coalesce("__code", F.lit(float(spare)))).drop("__value", "__code"))
         return out
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> CodeBook:
-    """Fit frequency-ordered codes; only the distinct values (a small list) reach the driver."""
+    """Fit frequency-ordered codes.  Distinct values reach the driver up to ``BOOK_VALUES``; if there are
+    more, the columns with the most values stay tables."""
     table = code_table(df, columns).where(F.col("value").isNotNull())
-    rows = table.limit(MAX_CODE_BOOK + 1).collect()
-    if len(rows) > MAX_CODE_BOOK:
-        raise ValueError(f"more than {MAX_CODE_BOOK} distinct category values; too many for a code book")
+    rows, tables = table.limit(BOOK_VALUES + 1).collect(), {}
+    if len(rows) > BOOK_VALUES:
+        table = materialise(table, "codes")
+        sizes = {r["column_name"]: r["count"] for r in table.groupBy("column_name").count().collect()}
+        for c, n in sizes.items():
+            if n > BOOK_VALUES // len(columns):
+                tables[c] = (table.where(F.col("column_name") == c), n)
+        rows = table.where(~F.col("column_name").isin(list(tables))).collect()
     by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in rows:
         by_col[r["column_name"]].append((r["code"], r["value"]))
-    return CodeBook(list(columns), [[v for _, v in sorted(by_col[c])] for c in columns])
+    return CodeBook(list(columns), [[v for _, v in sorted(by_col[c])] for c in columns], tables)
 
 
 def outcome_code(label: str, positive: str) -> Column:
@@ -84,10 +101,8 @@ def outcome_code(label: str, positive: str) -> Column:
 def index_by_frequency(df: DataFrame, column: str, output: str) -> DataFrame:
     """Code a column by falling frequency (ties by binary string order) and drop rows whose
     value is null."""
-    book = fit_codes(df, [column])
-    kept = df.where(F.col(column).isNotNull())
-    return StringIndexerModel.from_labels(book.labels[0], inputCol=column, outputCol=output,
-                                          handleInvalid="skip").transform(kept)
+    coded = fit_codes(df, [column]).apply(df.where(F.col(column).isNotNull()))
+    return coded.withColumnRenamed(f"{column}_index", output)
 
 
 @dataclass

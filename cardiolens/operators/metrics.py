@@ -2,7 +2,7 @@
 
 Scores are first counted per (group, distinct score), which collapses ties map-side.  Running
 totals along the score order come from ``running_sums``, which cuts each group into score
-buckets so no group has to fit one task.  Nothing is collected to the driver.
+ranges so no group has to fit one task.  Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.functions.ranking import running_sums
-from cardiolens.sources.tables import materialise as checkpointed
+from cardiolens.sources.tables import materialise
 
 
 def scored_rows(df: DataFrame, prediction: str = "prediction", score: str = "score") -> DataFrame:
@@ -50,27 +50,17 @@ def confusion_wide(df: DataFrame, groups: Sequence[str], label: str = "label",
         F.count_if((y == 1.0) & (p == 0.0)).alias("fn"), F.count_if((y == 1.0) & (p == 1.0)).alias("tp"))
 
 
-def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
-                 materialise: bool = True) -> DataFrame:
-    """(groups, score, pos, neg): label-1 and other rows per distinct score.
-
-    The running sums read this table in several branches (ranges, bucket totals, windows); with
-    ``materialise`` it is checkpointed once, so the scored rows are scanned and shuffled once."""
+def score_counts(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """(groups, score, pos, neg): label-1 and other rows per distinct score."""
     positive = F.col(label) == 1.0
-    counts = df.groupBy(*groups, F.col(score).alias("score")).agg(
+    return df.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
-    return checkpointed(counts) if materialise else counts
 
 
-def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
-            probability_scores: bool = True) -> DataFrame:
+def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """Per group: positives P, negatives N and the exact AUC, the share of (positive, negative)
-    pairs ranked correctly with ties counting half; null when a class is absent.
-
-    ``probability_scores`` says scores lie in [0, 1], so the running sums bucket them on the
-    log-odds scale; the result is exact either way."""
-    counts = score_counts(df, groups, label, score)
-    ordered = running_sums(counts, groups, "score", ["neg"], probability_scale=probability_scores)
+    pairs ranked correctly with ties counting half; null when a class is absent."""
+    ordered = running_sums(score_counts(df, groups, label, score), groups, "score", ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     per = ordered.groupBy(*groups).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
@@ -80,73 +70,98 @@ def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: s
     return per.select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"), auc.alias("auc"))
 
 
-def roc_points(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
-               probability_scores: bool = True) -> DataFrame:
-    """ROC curve per group with both classes present: point 0 at (0, 0) without threshold,
-    then one point per distinct score in descending order with fpr and tpr of rows scoring at
-    least that much.  Also returns the counts fp and tp behind each point."""
+def roc_points(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """ROC curve per group with both classes present: point 0 at (0, 0) without threshold, then one
+    point per distinct score in descending order with fpr and tpr of rows scoring at least that
+    much.  Also returns neg and pos, the rows of each class that a point adds."""
     counts = score_counts(df, groups, label, score).withColumn("one", F.lit(1))
-    ordered = running_sums(counts, groups, "score", ["pos", "neg", "one"], descending=True,
-                           probability_scale=probability_scores)
-    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where(
-        (F.col("P") > 0) & (F.col("N") > 0))
-    points = ordered.join(totals, list(groups)).select(
-        *groups, F.col("cum_one").cast("int").alias("point_no"), F.col("score").alias("threshold"),
-        F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"), "P", "N")
-    origin = totals.select(*groups, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"),
-                           F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"), "P", "N")
-    both = points.unionByName(origin)
-    return both.select(*groups, "point_no", "threshold",
-                       (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"),
-                       F.col("fp").cast("long").alias("fp"), F.col("tp").cast("long").alias("tp"))
+    ordered = running_sums(counts, groups, "score", ["pos", "neg", "one"], descending=True).where(
+        (F.col("total_pos") > 0) & (F.col("total_neg") > 0))
+    point = F.struct(F.col("cum_one").cast("int").alias("point_no"), F.col("score").alias("threshold"),
+                     (F.col("cum_neg") / F.col("total_neg")).alias("fpr"), (F.col("cum_pos") / F.col("total_pos")).alias("tpr"),
+                     "neg", "pos")
+    none = F.lit(0).cast("long")
+    origin = F.struct(F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"),
+                      F.lit(0.0).alias("tpr"), none.alias("neg"), none.alias("pos"))
+    points = F.when(F.col("cum_one") == 1, F.array(origin, point)).otherwise(F.array(point))
+    return ordered.select(*groups, F.inline(points))
 
 
 def thin_roc_points(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Drop collinear ROC points: keep the first and last point of each group and every point
-    where the second difference of fp or tp is non-zero; renumber from 0.
-
-    Neighbours are found by joining on point_no ± 1, which spreads over all tasks instead of
-    running a window per group.
-    """
+    whose next one adds other counts than itself; renumber from 0."""
     g = list(groups)
-    cur = points.select(*g, "point_no", "threshold", "fpr", "tpr", "fp", "tp")
-    prev = points.select(*g, (F.col("point_no") + 1).alias("point_no"), F.col("fp").alias("fp_prev"),
-                         F.col("tp").alias("tp_prev"))
-    nxt = points.select(*g, (F.col("point_no") - 1).alias("point_no"), F.col("fp").alias("fp_next"),
-                        F.col("tp").alias("tp_next"))
-    j = cur.join(prev, [*g, "point_no"], "left").join(nxt, [*g, "point_no"], "left")
-    bend = ((F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev")) != 0) | (
-        (F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev")) != 0)
-    kept = j.where(F.col("fp_prev").isNull() | F.col("fp_next").isNull() | bend).select(
-        *g, "point_no", "threshold", "fpr", "tpr")
-    kept = kept.withColumn("one", F.lit(1))
-    renumbered = running_sums(kept, g, "point_no", ["one"])
-    return renumbered.select(*g, (F.col("cum_one") - 1).cast("int").alias("point_no"), "threshold", "fpr", "tpr")
+    points = materialise(points, "roc-points")
+    following = points.select(*g, (F.col("point_no") - 1).alias("point_no"), F.col("neg").alias("next_neg"), F.col("pos").alias("next_pos"))
+    bend = (F.col("next_neg") != F.col("neg")) | (F.col("next_pos") != F.col("pos"))
+    kept = (points.join(following, [*g, "point_no"], "left")
+            .where((F.col("point_no") == 0) | F.col("next_neg").isNull() | bend)
+            .select(*g, "point_no", "threshold", "fpr", "tpr", F.lit(1).alias("one")))
+    return running_sums(kept, g, "point_no", ["one"]).select(
+        *g, (F.col("cum_one") - 1).cast("int").alias("point_no"), "threshold", "fpr", "tpr")
 
 
 def binned_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score",
-                   bins: int = 1000, probability_scores: bool = True) -> DataFrame:
-    """Approximate AUC from at most ``bins`` thresholds per group.
+                   bins: int = 1000) -> DataFrame:
+    """Approximate AUC from at most ``bins`` score ranges per group.
 
-    Distinct scores are numbered in descending order and cut into ``bins`` runs of consecutive
-    scores; each run is one ROC point at its lowest score and the area is summed by
-    trapezoids over at most ``bins`` points per group.
+    Scores are cut at approximate quantiles, so ranges hold about equally many rows, and each cut
+    score is a range of its own, so a score that many rows share is counted exactly.  One ROC point
+    per range; the area is summed by trapezoids.
     """
-    counts = score_counts(df, groups, label, score).withColumn("one", F.lit(1))
-    ordered = running_sums(counts, groups, "score", ["one"], descending=True,
-                           probability_scale=probability_scores)
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d"))
-    with_bin = ordered.join(sizes, list(groups)).withColumn(
-        "bin", F.floor((F.col("cum_one") - 1) * bins / F.col("__d")).cast("int"))
-    per_bin = with_bin.groupBy(*groups, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    order = Window.partitionBy(*groups).orderBy("bin")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = per_bin.select(
-        *groups, "bin", "pos", "neg",
-        F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
-        F.sum("pos").over(Window.partitionBy(*groups)).alias("P"),
-        F.sum("neg").over(Window.partitionBy(*groups)).alias("N"))
-    area = F.col("neg") * (2.0 * F.col("tp") - F.col("pos")) / 2.0
-    result = curve.groupBy(*groups).agg(F.sum(area).alias("__a"), F.max("P").alias("P"), F.max("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__a") / (F.col("P") * F.col("N")))
-    return result.select(*groups, auc.cast("double").alias("auc"))
+    g, steps = list(groups), bins // 2
+    cuts = df.groupBy(*g).agg(F.array_distinct(F.percentile_approx(
+        F.col(score), [i / steps for i in range(1, steps)], F.lit(20 * steps))).alias("cuts"))
+    keyed = cuts.select(*[F.col(c).alias(f"__k_{c}") for c in g], "cuts")
+    same = F.lit(True)
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
+    counts = score_counts(df, g, label, score).join(keyed, same)
+    below = F.size(F.filter("cuts", lambda c: c < F.col("score")))
+    ranges = counts.groupBy(*g, (2 * below + F.array_contains("cuts", F.col("score")).cast("int")).alias("bin")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    higher = Window.partitionBy(*g).orderBy(F.desc("bin"))
+    area = F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)
+    result = ranges.withColumn("tp", F.sum("pos").over(higher)).groupBy(*g).agg(
+        F.sum(area).alias("area"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return result.select(*g, F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("area") / (F.col("p").cast("double") * F.col("n"))).alias("auc"))
+
+
+def calibration(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score", bands: int = 10) -> DataFrame:
+    """Mean score against the observed share of label 1 in each of ``bands`` equal parts of a group's
+    rows by score.  Equal scores share a part, so parts can be uneven, and an empty one has no row."""
+    counts = score_counts(df.where(~F.isnan(score)), groups, label, score).withColumn("rows", F.col("pos") + F.col("neg"))
+    ordered = running_sums(counts, groups, "score", ["rows"])
+    lower = F.col("cum_rows") - F.col("rows")
+    return (ordered.withColumn("decile", (F.floor(lower * bands / F.col("total_rows")) + 1).cast("int"))
+            .groupBy(*groups, "decile").agg(
+                F.sum("rows").alias("row_count"), F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+                (F.sum(F.col("score") * F.col("rows")) / F.sum("rows")).alias("mean_score"),
+                (F.sum("pos") / F.sum("rows")).alias("observed_share")))
+
+
+def best_thresholds(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Per group with both labels, the score at which flagging all rows from it up separates the labels
+    best: the largest share of label-1 rows less the share of others; ties go to the highest score."""
+    ordered = running_sums(score_counts(df, groups, label, score), groups, "score", ["pos", "neg"], descending=True)
+    exact = "decimal(38,0)"  # whole numbers, so that ties are exact
+    lead = F.col("cum_pos").cast("decimal(19,0)") * F.col("total_neg").cast("decimal(19,0)") - (
+        F.col("cum_neg").cast("decimal(19,0)") * F.col("total_pos").cast("decimal(19,0)"))
+    return (ordered.where((F.col("total_pos") > 0) & (F.col("total_neg") > 0)).groupBy(*groups)
+            .agg(F.max(F.struct(lead.cast(exact).alias("lead"), F.col("score").alias("threshold"))).alias("best"))
+            .select(*groups, "best.threshold"))
+
+
+def alert_quality(df: DataFrame, thresholds: DataFrame, group: str, label: str = "label", score: str = "score") -> DataFrame:
+    """What flagging rows from each group's threshold up catches: rows, flagged, recall, false-alarm rate
+    and precision; a share of no rows is null."""
+    at, yes = F.col(score) >= F.col("threshold"), F.col(label) == 1.0
+    counts = df.join(thresholds, group).groupBy(group).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(at).alias("flagged"), F.count_if(at & yes).alias("hits"),
+        F.count_if(yes).alias("positives"))
+    n = {c: F.coalesce(c, F.lit(0)) for c in ("test_rows", "flagged", "hits", "positives")}
+    return thresholds.join(counts, group, "left").select(
+        group, "threshold", n["test_rows"].alias("test_rows"), n["flagged"].alias("flagged"),
+        F.try_divide(n["hits"].cast("double"), n["positives"]).alias("recall"),
+        F.try_divide((n["flagged"] - n["hits"]).cast("double"), n["test_rows"] - n["positives"]).alias("false_alarm_rate"),
+        F.try_divide(n["hits"].cast("double"), n["flagged"]).alias("precision"))

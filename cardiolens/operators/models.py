@@ -130,40 +130,38 @@ def fit_inputs(train: DataFrame, recipe: Recipe, components: Components | None =
     return scaler, comps
 
 
-# Rows per partition of the feature vectors a fit iterates over (33 doubles each, ~70 MB).
-ROWS_PER_PARTITION = 250_000
-
-
-def fit_partitions(rows: int) -> int:
-    """Partitions for ``rows`` training rows: each optimiser iteration is one task per
-    partition, so small inputs iterate faster in few partitions and large ones spread out."""
-    return max(1, -(-rows // ROWS_PER_PARTITION))
+def fit_vectors(vectors: DataFrame, settings: Settings, label: str = "label", weight: str | None = None
+                ) -> LogisticRegressionModel:
+    """Fit the logistic model on rows with ``features`` and ``label``, each counted ``weight`` times."""
+    options = {"weightCol": weight} if weight else {}
+    return LogisticRegression(featuresCol="features", labelCol=label, family="binomial", regParam=settings.reg_param,
+                              elasticNetParam=settings.elastic_net_param, maxIter=settings.max_iter, tol=settings.tol,
+                              **options).fit(vectors)
 
 
 def fit_variant(train: DataFrame, recipe: Recipe, settings: Settings = Settings(), label: str = "label",
-                components: Components | None = None,
-                inputs: tuple[MinMax | None, Components | None] | None = None,
-                partitions: int | None = None) -> VariantModel:
-    """Fit the variant's scaler and components on ``train`` (unless given in ``inputs`` or
-    ``components``), then the logistic model on its feature vectors (in at most ``partitions``
-    partitions when given)."""
-    scaler, comps = inputs if inputs is not None else fit_inputs(train, recipe, components)
+                components: Components | None = None) -> VariantModel:
+    """Fit the variant's scaler and components on ``train`` (unless ``components`` are given), then
+    the logistic model on its feature vectors."""
+    scaler, comps = fit_inputs(train, recipe, components)
     # The optimiser reads its input once per iteration plus for its statistics: keep the
     # feature vectors in memory (spilling to disk) for the duration of the fit.
-    vectors = _features(train, recipe, scaler, comps, [label])
-    if partitions is not None and partitions < vectors.rdd.getNumPartitions():
-        vectors = vectors.coalesce(partitions)
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _features(train, recipe, scaler, comps, [label]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol=label, family="binomial",
-                                regParam=settings.reg_param, elasticNetParam=settings.elastic_net_param,
-                                maxIter=settings.max_iter, tol=settings.tol)
-        model = lr.fit(vectors)
+        model = fit_vectors(vectors, settings, label)
     finally:
         vectors.unpersist()
     return VariantModel(recipe, scaler, comps, model, settings, feature_names(recipe))
 
 
+def weighted_vectors(train: DataFrame, recipe: Recipe, scaler: MinMax | None, comps: Components | None,
+                     keep: Sequence[str]) -> DataFrame:
+    """The different feature vectors of ``train`` with the ``keep`` columns, and how many rows have each
+    (``weight``).  Repeated minority rows are most of a balanced table, so fits read far fewer rows."""
+    distinct = train.groupBy(*keep, *recipe.numeric, *recipe.codes).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return _features(distinct, recipe, scaler, comps, [*keep, "weight"])
+
+
 def evaluate(model: VariantModel, df: DataFrame, label: str = "label") -> dict:
     """Rows, accuracy and exact AUC of the model on ``df``, as small numbers."""
     scored = model.transform(df, [label]).withColumnRenamed(label, "label")
@@ -186,71 +184,49 @@ class TuningResult:
 
 
 def cross_validate(train: DataFrame, recipe: Recipe, grid: Sequence[Settings], folds: int = 3,
-                   fold_col: str = "fold", label: str = "label", parallelism: int = 4,
-                   apply_grid: bool = True) -> TuningResult:
+                   fold_col: str = "fold", label: str = "label", parallelism: int = 8) -> TuningResult:
     """Score every grid point by mean accuracy over held-out folds and refit the best on all rows.
 
-    Ties go to the first point in grid order.  With ``apply_grid=False`` the grid's settings do
-    not reach the model (every point is the default unpenalised fit), so equal settings are
-    fitted once per fold and share their score.  Scalers and components depend only on the fold,
-    so they are fitted once per fold.  Fits run ``parallelism`` at a time.
+    Ties go to the first point in grid order.  The variant's scaler and components are fitted once on
+    ``train``, whose vectors all fits share; ``parallelism`` fits run at a time.
     """
     start = time.time()
-    grid = list(grid)
-    effective = [g if apply_grid else Settings() for g in grid]
-    unique = list(dict.fromkeys(effective))
-
-    def prepare(f: int):
-        return fit_inputs(train.where(F.col(fold_col) != f), recipe)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        inputs = dict(zip(range(folds), pool.map(prepare, range(folds))))
+    scaler, comps = fit_inputs(train, recipe)
+    vectors = weighted_vectors(train, recipe, scaler, comps, [label, fold_col]).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Settings that differ only in max_iter share one optimisation path: a fit that converged in
     # fewer iterations than a smaller cap is exactly the fit under that cap, so it is reused.
     families: dict[tuple, list[Settings]] = {}
-    for s in unique:
+    for s in dict.fromkeys(grid):
         families.setdefault((s.reg_param, s.elastic_net_param, s.tol), []).append(s)
-    tasks = [(members, f) for members in families.values() for f in range(folds)]
-
-    def held_out_accuracy(model: VariantModel, f: int) -> float | None:
-        held = model.transform(train.where(F.col(fold_col) == f), [label])
-        return held.agg(F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("a")).first()["a"]
-
-    parts = fit_partitions(train.count())
 
-    def run(task):
-        members, f = task
-        fold_train = train.where(F.col(fold_col) != f)
-        out = {}
-        model, iterations, score = None, None, None
+    def score(task: tuple[list[Settings], int]) -> dict[tuple[Settings, int], float | None]:
+        members, fold = task
+        rest, held = vectors.where(F.col(fold_col) != fold), vectors.where(F.col(fold_col) == fold)
+        out, model, right = {}, None, None
         for s in sorted(members, key=lambda m: -m.max_iter):
-            if model is None or iterations is None or iterations >= s.max_iter:
-                model = fit_variant(fold_train, recipe, s, label, inputs=inputs[f], partitions=parts)
-                iterations = _iterations(model)
-                score = held_out_accuracy(model, f)
-            out[(s, f)] = score
+            if model is None or not model.hasSummary or model.summary.totalIterations >= s.max_iter:
+                model = fit_vectors(rest, s, label, "weight")
+                hit = F.when(F.col("prediction") == F.col(label), F.col("weight")).otherwise(0.0)
+                right = model.transform(held).agg((F.sum(hit) / F.sum("weight")).alias("a")).first()["a"]
+            out[s, fold] = right
         return out
 
     scores: dict = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for part in pool.map(run, tasks):
-            scores.update(part)
-    means = []
-    for s in effective:
-        vals = [scores[(s, f)] for f in range(folds) if scores[(s, f)] is not None]
-        means.append(sum(vals) / len(vals) if vals else float("nan"))
-    best = max(range(len(grid)), key=lambda i: (means[i], -i))
-    model = fit_variant(train, recipe, effective[best], label, partitions=parts)
-    return TuningResult(grid, means, best, model, time.time() - start)
-
-
-def _iterations(model: VariantModel) -> int | None:
-    """Optimiser iterations the fit used, when MLlib kept its training summary."""
     try:
-        return int(model.model.summary.totalIterations) if model.model.hasSummary else None
-    except Exception:
-        return None
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for part in pool.map(score, [(m, f) for m in families.values() for f in range(folds)]):
+                scores.update(part)
+        means = []
+        for s in grid:
+            known = [scores[s, f] for f in range(folds) if scores[s, f] is not None]
+            means.append(sum(known) / len(known) if known else float("nan"))
+        best = max(range(len(grid)), key=lambda i: (means[i], -i))
+        model = fit_vectors(vectors, grid[best], label, "weight")
+    finally:
+        vectors.unpersist()
+    fitted = VariantModel(recipe, scaler, comps, model, grid[best], feature_names(recipe))
+    return TuningResult(list(grid), means, best, fitted, time.time() - start)
 
 
 def coefficient_frame(spark: SparkSession, model: VariantModel) -> DataFrame:

@@ -254,7 +254,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], points: int = 200) -
     """
     values = _long(df.select(*columns), columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
     distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("m"))
-    stats = _column_stats(df.select(*[finite(c).alias(c) for c in columns]), columns, False).where(F.col("n") > 0)
+    stats = _column_stats(df.select(*[finite(c).alias(c) for c in columns]), columns, False)
     h = F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)
     params = stats.select("column_name", "n", "a", "b", h.alias("h"))
     grid = F.col("a") + F.col("point_no") * (F.col("b") - F.col("a")) / float(points - 1)
@@ -277,7 +277,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], points: int = 200) -
 def boxplot_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Interpolated quartiles and median, whiskers at the furthest values within 1.5 IQR,
     and the count of points beyond the whiskers."""
-    stats = _column_stats(df.select(*[finite(c).alias(c) for c in columns]), columns, True).where(F.col("n") > 0)
+    stats = _column_stats(df.select(*[finite(c).alias(c) for c in columns]), columns, True)
     fences = stats.select("column_name", "n", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
@@ -288,9 +288,9 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
            .agg(F.min(F.when(v >= F.col("lo"), v)).alias("whisker_low"),
                 F.max(F.when(v <= F.col("hi"), v)).alias("whisker_high"),
                 F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("flier_count")))
-    return fences.join(per, "column_name").select(
+    return fences.join(per, "column_name", "left").select(
         "column_name", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-        F.col("flier_count").cast("long").alias("flier_count"))
+        F.coalesce("flier_count", F.lit(0)).cast("long").alias("flier_count"))
 
 
 def boxplot_fliers(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -309,7 +309,7 @@ def boxplot_fliers(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame
 
 def outlier_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column on its own: rank quartiles, 1.5-IQR fences, and counts below and above."""
-    q = quartiles(df, columns, 0.0).where(F.col("n") > 0)
+    q = quartiles(df, columns, 0.0)
     fences = q.select("column_name", "n", "q1", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper"))
@@ -322,7 +322,7 @@ def outlier_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "n", "q1", "q3", "lower", "upper",
         F.coalesce("below", F.lit(0)).cast("long").alias("below"),
         F.coalesce("above", F.lit(0)).cast("long").alias("above"),
-        ((F.coalesce("below", F.lit(0)) + F.coalesce("above", F.lit(0))) / F.col("n")).alias("share"))
+        F.try_divide((F.coalesce("below", F.lit(0)) + F.coalesce("above", F.lit(0))).cast("double"), F.col("n")).alias("share"))
 
 
 def outcome_rate_by_value(df: DataFrame, columns: Sequence[str], label: str, positive: str) -> DataFrame:

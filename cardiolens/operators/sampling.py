@@ -107,17 +107,9 @@ def split_then_oversample(df: DataFrame, label: str, test_fraction: float, seed:
 
 
 def random_positions(df: DataFrame, seed: int, key_cols: Sequence[str] | None = None,
-                     position_col: str = "position", buckets: int = 4096) -> DataFrame:
-    """Add ``position``: a random permutation of 1..n.
-
-    Each row gets a uniform key; since the keys are uniform, equal-width key buckets hold equal
-    shares of rows, so positions are running counts within buckets plus the counts of the
-    buckets before, with no single-task sort.
-    """
+                     position_col: str = "position") -> DataFrame:
+    """Add ``position``: a random permutation of 1..n, the order of each row's own random number."""
     keyed, hash_inputs = _keyed(df, key_cols, "__occ")
-    u = uniform(seed, SHUFFLE_SALT, *hash_inputs)
-    work = keyed.withColumn("__u", u).withColumn("__unit", F.lit(1))
-    bucket = F.least(F.floor(F.col("__u") * buckets), F.lit(buckets - 1))
-    ranked = running_sums(work, [], "__u", ["__unit"], buckets=buckets, bucket=bucket)
-    out = ranked.withColumn(position_col, F.col("cum___unit").cast("long")).drop("__u", "__unit", "cum___unit")
-    return out.drop("__occ") if "__occ" in out.columns else out
+    work = keyed.withColumn("__u", uniform(seed, SHUFFLE_SALT, *hash_inputs)).withColumn("__unit", F.lit(1))
+    ranked = running_sums(work, [], "__u", ["__unit"])
+    return ranked.withColumn(position_col, F.col("cum___unit").cast("long")).select(*df.columns, position_col)

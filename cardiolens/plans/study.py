@@ -2,20 +2,17 @@
 
 ``run_study`` follows the study's own order: clean, oversample the minority class, fit the
 category codes on the balanced rows, split 80/20 copy by copy, and tune each of the five
-variants by 3-fold cross-validation.  As in the study, the tuning grid's settings do not reach
-the model: every candidate is the unpenalised fit, so equal candidates are fitted once.
+variants by 3-fold cross-validation over an 18-point grid.
 
 ``tune_variants`` is the corrected workflow: split first, oversample training rows only, fit
-codes on training rows, keep copies of a record in one fold, and let the grid reach the model.
+codes on training rows, and keep copies of a record in one fold.
 
-Cleaned and prepared tables are checkpointed to the cluster's checkpoint folder, which cuts
-their lineage before the many fits that read them.
+Prepared tables are written to the cluster's checkpoint folder before the many fits that read them.
 """
 
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -45,13 +42,7 @@ def recipe(name: str) -> Recipe:
 
 
 def model_columns() -> list[str]:
-    return [schema.KEY, "copy_no", LABEL_COL, *schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS]
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder: later fits re-read it instead of re-running
-    cleaning and sampling, and a lost executor costs a re-read, not a recomputation."""
-    return materialise(df)
+    return [LABEL_COL, *schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS]
 
 
 @dataclass
@@ -82,17 +73,10 @@ def _scored_test(spark: SparkSession, outcomes: list[VariantOutcome], test: Data
     return out.withColumnRenamed(LABEL_COL, "label")
 
 
-def tune_all(train: DataFrame, variants: tuple[str, ...], apply_grid: bool, parallelism: int
-             ) -> dict[str, TuningResult]:
-    """Tune the variants concurrently: each variant's fold fits are Spark jobs of their own, so
-    running variants side by side keeps the executors busy between the small per-iteration jobs
-    of the logistic fits."""
-    def tune(name: str) -> TuningResult:
-        return cross_validate(train, recipe(name), study_grid(), folds=3, apply_grid=apply_grid,
-                              parallelism=parallelism)
-
-    with ThreadPoolExecutor(max_workers=max(1, len(variants))) as pool:
-        return dict(zip(variants, pool.map(tune, variants)))
+def tune_all(train: DataFrame, variants: tuple[str, ...]) -> dict[str, TuningResult]:
+    """Tune the variants one after another, so that the seconds of each are its own; the fits of a
+    variant run side by side."""
+    return {name: cross_validate(train, recipe(name), study_grid()) for name in variants}
 
 
 def evaluate_all(spark: SparkSession, models: dict[str, VariantModel], data: DataFrame) -> dict:
@@ -122,25 +106,27 @@ def _reports(spark: SparkSession, outcomes: list[VariantOutcome]) -> DataFrame:
 
 
 def run_study(spark: SparkSession, clean: DataFrame, output_dir: str | None = None,
-              variants: tuple[str, ...] = VARIANTS, parallelism: int = 3) -> StudyOutcome:
-    """The study's own workflow on cleaned rows; returns one row per variant and split.
+              variants: tuple[str, ...] = VARIANTS) -> StudyOutcome:
+    """The study's own workflow on cleaned rows; returns one row per variant and split.  Rows without
+    a response_id are told apart by all their answers.
 
     With ``output_dir`` it also writes a text report per variant, the explained-variance
     table of the unscaled feature vector as a headed CSV, and the test rows' ROC points and
     confusion counts.
     """
-    balanced = sampling.oversample(clean, schema.LABEL, SEED, [schema.KEY], copy_col="copy_no")
+    key = [schema.KEY] if schema.KEY in clean.columns else clean.columns
+    balanced = sampling.oversample(clean, schema.LABEL, SEED, key, copy_col="copy_no")
+    balanced = sampling.assign_split(balanced, 0.2, SEED, [*key, "copy_no"])
+    balanced = sampling.assign_folds(balanced, 3, SEED, [*key, "copy_no"])
     book = fit_codes(balanced, schema.CATEGORICAL_FEATURES)
-    data = label_and_codes(balanced, book).select(*model_columns())
-    data = sampling.assign_split(data, 0.2, SEED, [schema.KEY, "copy_no"])
-    data = sampling.assign_folds(data, 3, SEED, [schema.KEY, "copy_no"])
-    data = _materialise(data)
+    data = label_and_codes(balanced, book).select(*model_columns(), "split", "fold")
+    data = materialise(data)
     train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = []
     rows = []
     try:
-        tunings = tune_all(train, variants, apply_grid=False, parallelism=parallelism)
+        tunings = tune_all(train, variants)
         metrics = evaluate_all(spark, {n: t.model for n, t in tunings.items()}, data)
         empty = {"rows": 0, "accuracy": None, "auc": None}
         for name in variants:
@@ -175,25 +161,24 @@ def prepare_split_first(clean: DataFrame) -> tuple[DataFrame, CodeBook]:
     add folds shared by copies of a record.  Returns the coded rows and the code book."""
     rows = sampling.split_then_oversample(clean, schema.LABEL, 0.2, SEED, [schema.KEY], copy_col="copy_no")
     book = fit_codes(rows.where(F.col("split") == "train"), schema.CATEGORICAL_FEATURES)
-    data = label_and_codes(rows, book).select(*model_columns(), "split")
-    data = sampling.assign_folds(data, 3, SEED, [schema.KEY])
-    return data, book
+    rows = sampling.assign_folds(rows, 3, SEED, [schema.KEY])
+    return label_and_codes(rows, book).select(*model_columns(), "split", "fold"), book
 
 
 def tune_variants(spark: SparkSession, clean: DataFrame, output_dir: str | None = None,
-                  variants: tuple[str, ...] = VARIANTS, parallelism: int = 3) -> tuple[DataFrame, DataFrame]:
+                  variants: tuple[str, ...] = VARIANTS) -> tuple[DataFrame, DataFrame]:
     """Tune each variant over the 18-point grid on split-then-oversampled training rows.
 
     Returns (one row per variant with the chosen settings and metrics, every grid point's mean
     cross-validated accuracy per variant); with ``output_dir`` also writes a report per variant.
     """
     data, _ = prepare_split_first(clean)
-    data = _materialise(data)
+    data = materialise(data)
     train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     rows, grid_rows, outcomes = [], [], []
     try:
-        tunings = tune_all(train, variants, apply_grid=True, parallelism=parallelism)
+        tunings = tune_all(train, variants)
         metrics = evaluate_all(spark, {n: t.model for n, t in tunings.items()}, data)
         empty = {"rows": 0, "accuracy": None, "auc": None}
         for name in variants:
@@ -229,7 +214,7 @@ def compare_balancing_orders(spark: SparkSession, clean: DataFrame) -> DataFrame
     rows = []
     for order, rows_df in (("before_split", before), ("after_split", after)):
         book = fit_codes(rows_df.where(F.col("split") == "train"), schema.CATEGORICAL_FEATURES)
-        data = _materialise(label_and_codes(rows_df, book).select(*model_columns(), "split"))
+        data = materialise(label_and_codes(rows_df, book).select(*model_columns(), "split"))
         model = fit_variant(data.where(F.col("split") == "train"), recipe("raw"), Settings())
         test = data.where(F.col("split") == "test")
         te = evaluate(model, test)

@@ -25,16 +25,19 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` eagerly into the cluster's shared checkpoint folder, cutting its lineage.
+def materialise(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
-    The folder is the session's ``spark.checkpoint.dir``; when the context has no checkpoint
-    folder yet (the setting was given after it started), the session's setting is adopted.
+    Later steps start from the written rows, so a lost executor costs a re-read instead of a
+    recomputation, and each of them reads only the columns it needs.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        sc.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that Spark reads it from.  A path
+    that does not exist is an error."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()

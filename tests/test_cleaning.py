@@ -74,5 +74,4 @@ def test_materialise_cuts_lineage(spark, sf001):
     from cardiolens.sources.tables import materialise
     df = spark.read.parquet(f"{sf001}/survey_responses.parquet").select("response_id", "state")
     out = materialise(df.where("state IS NOT NULL"))
-    plan = out._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "parquet" not in plan and out.count() == df.where("state IS NOT NULL").count()
+    assert not any(f.startswith(f"file://{sf001}") for f in out.inputFiles()) and out.count() == df.where("state IS NOT NULL").count()

@@ -58,24 +58,16 @@ def test_binned_auc_close_to_exact(spark, sf001):
         assert abs(binned[k] - v) <= 0.005
 
 
-def test_running_sums_many_buckets_match_window(spark):
+def test_running_sums_match_window(spark):
     from cardiolens.functions.ranking import running_sums
-    rows = [("a" if i % 3 else "b", float((i * 37) % 101), 1) for i in range(500)]
+    crowded = [0.5 + 1e-9 * (k % 97) for k in range(400)] + [0.0, 1.0]
+    rows = [(g, x, 1) for g in ("a", None) for x in crowded]
     df = spark.createDataFrame(rows, "g string, x double, v int").groupBy("g", "x").agg(F.sum("v").alias("v"))
-    got = {(r.g, r.x): r.cum_v for r in running_sums(df, ["g"], "x", ["v"], buckets=7).collect()}
-    pdf = df.toPandas().sort_values(["g", "x"])
-    pdf["c"] = pdf.groupby("g")["v"].cumsum()
-    assert got == {(g, x): c for g, x, c in zip(pdf.g, pdf.x, pdf.c)}
+    for descending in (False, True):
+        got = {(r.g, r.x): (r.cum_v, r.total_v) for r in running_sums(df, ["g"], "x", ["v"], descending=descending).collect()}
+        pdf = df.toPandas().sort_values("x", ascending=not descending)
+        for g in ("a", None):
+            own = pdf[pdf.g.isna() if g is None else pdf.g == g]
+            assert all(got[g, x] == (c, 402) for x, c in zip(own.x, own.v.cumsum()))
 
 
-def test_running_sums_on_probability_scale_match_window(spark):
-    from cardiolens.functions.ranking import running_sums
-    # probabilities crowded near 0 and 1, including both ends exactly
-    values = [10 ** -(k % 13) for k in range(300)] + [1 - 10 ** -(k % 9) for k in range(300)] + [0.0, 1.0, 0.5]
-    df = spark.createDataFrame([("g", float(v), 1) for v in values], "g string, x double, v int")
-    df = df.groupBy("g", "x").agg(F.sum("v").alias("v"))
-    for desc in (False, True):
-        got = {r.x: r.cum_v for r in running_sums(df, ["g"], "x", ["v"], buckets=16, descending=desc,
-                                                  probability_scale=True).collect()}
-        pdf = df.toPandas().sort_values("x", ascending=not desc)
-        assert got == dict(zip(pdf.x, pdf.v.cumsum()))
