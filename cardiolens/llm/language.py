@@ -26,6 +26,7 @@ SAMPLE_DOCS = 800
 TOLERANCE = 1.0
 UNKNOWN = "und"
 
+BATCH_BYTES = 1 << 20  # a character takes some hundred bytes while it is scored
 WIDTH = 12  # bits of a character's symbol; five fit in one number
 SPACE = 32
 
@@ -247,7 +248,7 @@ def identify(docs: DataFrame, identifier: Identifier | None, carry: Sequence[str
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BATCH_BYTES):
                 language, score, rejected = identifier.predict(part["text"])
                 yield pa.RecordBatch.from_pydict({c: part[c] for c in names}
                                                  | {"lang_pred": language, "score": score, "rejected": rejected})

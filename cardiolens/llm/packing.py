@@ -25,7 +25,7 @@ CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 20_000
 EXCHANGES = 3
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
