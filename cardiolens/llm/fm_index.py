@@ -160,23 +160,26 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
     blocks = 1 + size // block_bytes
     kept = docs.select("doc_id", "text", *carry)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    extra = ", _hits array<long>, _items array<long>"
     marked = kept.withColumns({"_hits": F.array().cast("array<bigint>"), "_items": F.array().cast("array<bigint>")})
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         phrases = Phrases(own.fillna(NO_ITEM, "item_id").toArrow(), window)
-        marked = marked.mapInArrow(_pass(lambda part, p=phrases: _mark_batch(part, p)), columns + extra)
-    return marked.mapInArrow(_pass(_cut_batch), columns + ", n_words long, n_hit long, items array<long>")
+        last = block == blocks - 1
+        marked = marked.mapInArrow(_search_pass(phrases, last), columns + (
+            ", n_words long, n_hit long, items array<long>" if last else ", _hits array<long>, _items array<long>"))
+    return marked
 
 
 NO_ITEM = -(1 << 63)
 
 
-def _pass(step):
+def _search_pass(phrases: Phrases, last: bool):
+    """Marks the hits of some phrases; the last pass also cuts all that are marked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield step(part)
+                marked = _mark_batch(part, phrases)
+                yield _cut_batch(marked) if last else marked
     return run
 
 
