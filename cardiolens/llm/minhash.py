@@ -28,10 +28,10 @@ ROWS = 4
 BITS = 2
 #: Standard errors that an estimate may fall short of the threshold before a pair is given up.
 MARGIN = 4.5
-BLOCK = 2_000
+BLOCK = 1_000
 BUCKET_BLOCK = 20_000
 PART_ROWS = 200_000
-PART_TEXTS = 4_000
+PART_TEXTS = 1_000
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +163,7 @@ def shared_counts(value: np.ndarray, first: np.ndarray, width: int = 4096) -> np
         member = np.zeros((n, min(width, int(common.sum()) - begin)), np.float32)
         member[owner[a:b], column[a:b] - begin] = 1
         shared += member @ member.T
-    return shared.astype(np.int64)
+    return shared
 
 
 def _confirmed(table: pa.Table, shingle: int, percent: int) -> pa.Table:
@@ -176,7 +176,7 @@ def _confirmed(table: pa.Table, shingle: int, percent: int) -> pa.Table:
     for begin, end in zip(edge[:-1], edge[1:]):
         own = first[begin:end + 1]
         shared, size = shared_counts(value[own[0]:own[-1]], own - own[0]), np.diff(own)
-        linked = 100 * shared >= percent * (size[:, None] + size - shared)
+        linked = np.stack([(100 + percent) * row.astype(np.int64) >= percent * (n + size) for n, row in zip(size, shared)])
         np.fill_diagonal(linked, True)
         head, before = np.arange(end - begin), None
         while before is None or (head != before).any():
