@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cardiolens.sources.tables import materialise
 
-from cardiolens.llm.landing import land
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected(links: DataFrame) -> DataFrame:
     smaller ones, onto the smallest neighbour, until every component is a star around its smallest
     id. Links stay distributed throughout; a turn costs as much as the links there are.
     """
-    edges = land(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    edges = materialise(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                  .filter("hi > lo").distinct(), "links")
     state = None
     while True:
@@ -24,7 +24,7 @@ def connected(links: DataFrame) -> DataFrame:
         larger = both.join(least, "hi").filter("lo > hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct()
         root = larger.groupBy("hi").agg(F.min("lo").alias("root"))
         hung = larger.join(root, "hi")
-        edges = land(hung.filter("lo > root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        edges = materialise(hung.filter("lo > root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
                      .unionAll(root.select("hi", F.col("root").alias("lo"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == state:

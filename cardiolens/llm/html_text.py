@@ -22,8 +22,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.landing import land
 from cardiolens.llm.scan import slices
+from cardiolens.sources.tables import materialise
 
 #: Pages that the model is trained on.
 SAMPLE_PAGES = 400
@@ -231,7 +231,7 @@ class NodeJudge:
 def fit_judge(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> NodeJudge:
     """Train on ``sample_pages`` pages, picked by a hash of page_id."""
     picked = pages.select("page_id").filter("page_id IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
-    rows = land(training_nodes(pages.join(F.broadcast(picked), "page_id")), "page-nodes")
+    rows = materialise(training_nodes(pages.join(F.broadcast(picked), "page_id")), "page-nodes")
     if rows.select("label").distinct().count() < 2:
         return NodeJudge(None)
     data = rows.select("label", array_to_vector("row").alias("features"))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.llm.components import connected, deal
-from cardiolens.llm.landing import land
 from cardiolens.llm.scan import LOWER, distinct_pairs, mix, randoms, ranges, rolling_hash, slices, text_bytes, words
+from cardiolens.sources.tables import materialise
 
 SHINGLE = 5
 PERCENT = 75
@@ -194,11 +194,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     lead to, itself included. A text without words, or null, is linked with nothing. A row without a
     doc_id has no component. Rows that repeat a doc_id must repeat its text and count as one document.
     """
-    signed = land(signatures(docs, shingle), "signatures")
+    signed = materialise(signatures(docs, shingle), "signatures")
     sets = ["set_a", "set_b", "n_shingles"]
     # Written first, so that the join below may split the documents of a class among tasks.
-    classes = land(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("head")), "heads")
-    member = land(signed.select("doc_id", *sets).join(classes, sets, "left").select("doc_id", "n_shingles", "head"), "classes")
+    classes = materialise(signed.filter("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("head")), "heads")
+    member = materialise(signed.select("doc_id", *sets).join(classes, sets, "left").select("doc_id", "n_shingles", "head"), "classes")
     heads = signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     most = most_unequal(percent)
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     parts = 1 + signed.count() * BANDS // PART_ROWS
     possible = connected(buckets.select("doc_id", "bits", "cell", F.pmod("cell", F.lit(parts)).alias("part"))
                          .groupBy("part").applyInArrow(candidates, "a long, b long"))
-    possible = land(possible, "groups")
+    possible = materialise(possible, "groups")
     cells = deal(possible.withColumnRenamed("component", "together"), "together", "id", BLOCK)
     parts = 1 + possible.count() // PART_TEXTS
     texts = cells.select(F.col("id").alias("doc_id"), "cell").join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.landing import land
 from cardiolens.llm.scan import slices
 from cardiolens.llm.tokens import word_encoder
+from cardiolens.sources.tables import materialise
 
 CAPACITY = 2048
 END_ID = 0
@@ -136,7 +136,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     sequence_id and offset; sequences are gapless from 0. Other columns stay as they are. No rows
     give no sequences.
     """
-    pieces = land(pieces, "pieces")
+    pieces = materialise(pieces, "pieces")
     schema = pieces.schema.simpleString()[7:-1].replace(":", " ")
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
@@ -151,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     for turn in range(EXCHANGES + 1):
         groups = max(1, -(-rest.count() // group_pieces))
         dealt = rest.withColumn("packed_in", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("int"))
-        packed = land(dealt.groupBy("packed_in").applyInPandas(
+        packed = materialise(dealt.groupBy("packed_in").applyInPandas(
             pack_group, f"{schema}, packed_in int, bin long, offset long, filled boolean, above long"), "packed")
         last = groups == 1 or turn == EXCHANGES
         numbered = packed.withColumn("sequence_id", (F.lit(turn).cast("long") * (1 << 56))

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.llm.landing import land
 from cardiolens.llm.scan import OF_BYTE, mix, ranges, rolling_hash, slices, stretches, text_bytes, words
+from cardiolens.sources.tables import materialise
 
 GROUP_STRETCHES = 20_000
 SPAN = 1 << 10  # a span is its first window's position times this, plus its number of windows
@@ -79,7 +79,7 @@ def covered_spans(docs: DataFrame, what: Repeats, find_shared: Callable[[pa.Tabl
               .withColumn("crowded", F.count("*").over(same_phrase) > GROUP_STRETCHES)
               .filter("later OR shared")
               .select("doc_id", "span", "later", F.when(~F.col("later"), F.col("phrase")).alias("phrase"), "crowded"))
-    judged = land(judged, "repeats")
+    judged = materialise(judged, "repeats")
     unclear = judged.filter("NOT later")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

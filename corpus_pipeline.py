@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm import fm_index, language, minhash, packing, suffix_trees
-from cardiolens.llm.landing import land
-from cardiolens.sources.tables import read_table
+from cardiolens.sources.tables import materialise, read_table
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -72,5 +71,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder, writing each stage's result for the next."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = land(stage(spark, docs, folder), name)
+        docs = materialise(stage(spark, docs, folder), name)
     return docs
