@@ -75,3 +75,17 @@ def test_materialise_cuts_lineage(spark, sf001):
     df = spark.read.parquet(f"{sf001}/survey_responses.parquet").select("response_id", "state")
     out = materialise(df.where("state IS NOT NULL"))
     assert not any(f.startswith(f"file://{sf001}") for f in out.inputFiles()) and out.count() == df.where("state IS NOT NULL").count()
+
+
+def test_many_rules_and_codes_are_joined(spark, monkeypatch):
+    from cardiolens.operators import features
+    rules = spark.createDataFrame([(1, "e", "x", "y"), (2, "e", "x", "z"), (3, "e", "q", None), (4, "other", "x", "w")],
+                                  "rule_id int, column_name string, raw_value string, clean_value string")
+    df = spark.createDataFrame([("x", 1), ("X", 2), ("q", 3), (None, 4), ("x", 5)], "e string, n int")
+    monkeypatch.setattr(ops, "INLINE_RULES", 2)
+    out = ops.recode_values(df, ops.recode_rules_from_table(rules))
+    assert out.columns == ["e", "n"] and sorted(map(tuple, out.collect()), key=lambda r: r[1]) == [("y", 1), ("X", 2), (None, 3), (None, 4), ("y", 5)]
+    small = {r.n: r.e_index for r in features.fit_codes(df, ["e"]).apply(df).collect()}
+    monkeypatch.setattr(features, "BOOK_VALUES", 2)
+    book = features.fit_codes(df, ["e"])
+    assert "e" in book.tables and {r.n: r.e_index for r in book.apply(df).collect()} == small

@@ -66,3 +66,11 @@ def test_eda_report_sections(spark, sf001):
     after = {r.label: r.row_count for r in rows.where("section = 'class_balance_after'").collect()}
     before = {r.label: r.row_count for r in rows.where("section = 'class_balance_before'").collect()}
     assert after["No"] == before["No"] and after["Yes"] >= before["Yes"]
+
+
+def test_columns_without_values_keep_their_rows(spark):
+    from cardiolens.operators import profiling
+    empty = spark.createDataFrame([(None, 1.0), (None, 2.0)], "a double, b double")
+    assert profiling.kernel_densities(empty, ["a", "b"]).groupBy("column_name").count().where("count = 200").count() == 2
+    for found in (profiling.boxplot_stats(empty, ["a", "b"]), profiling.outlier_shares(empty, ["a", "b"])):
+        assert {r.column_name: r.n for r in found.collect()} == {"a": 0, "b": 2}
