@@ -35,16 +35,18 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionAll(roots)
 
 
-def deal(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
-    """Add ``cell``, so that any two members of a group meet in at least one cell.
+def deal(rows: DataFrame, group: str, member: str, block: int, parts: int) -> DataFrame:
+    """Add ``cell``, so that any two members of a group meet in at least one cell, and ``part``, a set of cells.
 
-    A group of up to ``block`` rows is one cell. Larger ones are split into blocks, and every two
-    blocks share a cell, so no cell holds much more than two blocks.
+    A group of up to ``block`` rows is one cell, and these cells share ``parts`` parts. Larger groups are
+    split into blocks, and every two blocks share a cell, so no cell holds much more than two blocks.
+    Such a cell is a part of its own: their number grows faster than the group, their size does not.
     """
     large = rows.groupBy(group).count().filter(F.col("count") > block).select(
         group, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     split = rows.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     split = split.withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
     met = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).drop(
+    met = met.withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+    return met.withColumn("part", F.when(F.col("blocks") > 1, F.col("cell")).otherwise(F.pmod("cell", F.lit(parts)))).drop(
         "blocks", "own", "other")

@@ -209,15 +209,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     def confirmed(part: pa.Table) -> pa.Table:
         return _confirmed(part, shingle, percent)
 
-    buckets = deal(heads.select("doc_id", "bits", F.explode("bands").alias("band")), "band", "doc_id", BUCKET_BLOCK)
-    parts = 1 + signed.count() * BANDS // PART_ROWS
-    possible = connected(buckets.select("doc_id", "bits", "cell", F.pmod("cell", F.lit(parts)).alias("part"))
-                         .groupBy("part").applyInArrow(candidates, "a long, b long"))
+    buckets = deal(heads.select("doc_id", "bits", F.explode("bands").alias("band")), "band", "doc_id", BUCKET_BLOCK,
+                   1 + signed.count() * BANDS // PART_ROWS)
+    possible = connected(buckets.select("doc_id", "bits", "cell", "part").groupBy("part").applyInArrow(candidates, "a long, b long"))
     possible = materialise(possible, "groups")
-    cells = deal(possible.withColumnRenamed("component", "together"), "together", "id", BLOCK)
-    parts = 1 + possible.count() // PART_TEXTS
-    texts = cells.select(F.col("id").alias("doc_id"), "cell").join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
-    links = texts.withColumn("part", F.pmod("cell", F.lit(parts))).groupBy("part").applyInArrow(confirmed, "a long, b long")
+    cells = deal(possible.withColumnRenamed("component", "together"), "together", "id", BLOCK,
+                 1 + possible.count() // PART_TEXTS)
+    texts = cells.select(F.col("id").alias("doc_id"), "cell", "part").join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
+    links = texts.groupBy("part").applyInArrow(confirmed, "a long, b long")
     found = connected(links).withColumnRenamed("id", "head")
     return member.join(found, "head", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("component_id"))

@@ -42,6 +42,19 @@ def test_large_groups_are_split_without_loss(spark, monkeypatch):
     assert groups(spark, rows) == groups_by_hand(rows)
 
 
+def test_no_task_holds_a_whole_large_group(spark, monkeypatch):
+    for name, value in {"BLOCK": 20, "PART_TEXTS": 20, "BUCKET_BLOCK": 20, "PART_ROWS": 100}.items():
+        monkeypatch.setattr(minhash, name, value)
+    for name in ("_candidates", "_confirmed"):
+        def few(part, *rest, work=getattr(minhash, name)):
+            assert len(part) < 300
+            return work(part, *rest)
+        monkeypatch.setattr(minhash, name, few)
+    text = " ".join(f"w{i}" for i in range(150))
+    found = groups(spark, [(i, f"{text} end{i}") for i in range(400)])
+    assert found == {i: (147, 0) for i in range(400)}
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     rows = [(None, "a b c d e f", 1), (7, "a b c d e f", 2), (7, "a b c d e f", 2), (9, "A b c d e f", 3), (8, None, 4)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, head int")).collect()
