@@ -72,7 +72,7 @@ def covered_spans(docs: DataFrame, what: Repeats, find_shared: Callable[[pa.Tabl
     rows = docs.mapInArrow(split, "phrase long, whole long, doc_id long, span long, later boolean")
     same_phrase = Window.partitionBy("phrase")
     same_text = Window.partitionBy("phrase", "whole").orderBy("doc_id", "span")
-    earlier = (F.col("doc_id") > F.first("doc_id").over(same_text)) if what.across else F.row_number().over(same_text) > 1
+    earlier = (F.col("doc_id") > F.first("doc_id").over(same_text)) if what.across else F.rank().over(same_text) > 1
     judged = (rows.repartition("phrase")
               .withColumn("later", F.col("later") | earlier)
               .withColumn("shared", F.min("whole").over(same_phrase) != F.max("whole").over(same_phrase))
@@ -91,7 +91,7 @@ def covered_spans(docs: DataFrame, what: Repeats, find_shared: Callable[[pa.Tabl
         return find_shared(group)
 
     groups = max(1, -(-unclear.count() // GROUP_STRETCHES))
-    texts = (unclear.groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "span", "crowded")).alias("stretches"))
+    texts = (unclear.groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "span", "crowded")).alias("stretches"))
              .join(docs, "doc_id").mapInArrow(cut, "phrase long, doc_id long, span long, content binary"))
     shared = (texts.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(groups)).cast("int"))
               .groupBy("part").applyInArrow(find, "doc_id long, span long"))
@@ -109,7 +109,8 @@ def _stretch_rows(batch: pa.RecordBatch, what: Repeats) -> pa.RecordBatch:
     new = np.ones(len(order), bool)
     new[1:] = (phrase[1:] != phrase[:-1]) | (whole[1:] != whole[:-1])
     head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    later = doc > doc[head] if what.across else ~new
+    # The same place again is a repeated row, not a repeat.
+    later = doc > doc[head] if what.across else (doc != doc[head]) | (at != at[head])
     # What is decided needs no company: dealing it at random keeps frequent phrases from crowding one task.
     spread = mix(mix(doc.astype(np.uint64)) + at.astype(np.uint64))
     return pa.RecordBatch.from_pydict({

@@ -34,7 +34,8 @@ def previous_factors(table: pa.Table, length: int) -> pa.Table:
 
     Suffixes are sorted over ``length`` bytes, equal ones by text position. The previous smaller
     position in suffix order that shares so long a prefix then stands right before a suffix, so the
-    factor reaches ``length`` exactly where two neighbours have the same rank.
+    factor reaches ``length`` exactly where two neighbours have the same rank. Neighbours of the same
+    place come from repeated rows and are one suffix.
     """
     data, start = text_bytes(table["content"].combine_chunks())
     span = table["span"].to_numpy()
@@ -42,7 +43,8 @@ def previous_factors(table: pa.Table, length: int) -> pa.Table:
     rank = suffix_ranks(data, length)[ranges(start[:-1], count)]
     doc, at = np.repeat(doc, count), ranges(at, count)
     order = np.lexsort((at, doc, rank))
-    reaches = order[1:][rank[order[1:]] == rank[order[:-1]]]
+    here, before = order[1:], order[:-1]
+    reaches = here[(rank[here] == rank[before]) & ((doc[here] != doc[before]) | (at[here] != at[before]))]
     return pa.table({"doc_id": doc[reaches], "span": at[reaches] * SPAN + 1})
 
 

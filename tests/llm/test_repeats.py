@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from cardiolens.llm.suffix_arrays import remove_repeated_strings
 from cardiolens.llm.suffix_trees import remove_repeated_passages
 from cardiolens.llm import repeats
-from tests.llm.made_texts import odd_corpus
+from tests.llm.made_texts import odd_corpus, prose
 
 DOCS = "doc_id long, text string"
 
@@ -85,6 +86,19 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
     assert kept == [("1", len(text)), ("3", 0), ("3", 0), ("None", len(text))]
 
 
+@pytest.mark.parametrize("crowd", [1, 20_000])
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_repeated_row_keeps_text_that_no_other_document_has(spark, monkeypatch, partitions, crowd):
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", crowd)
+    rng = random.Random(0)
+    own, other = " ".join(prose(rng, 100)), " ".join(prose(rng, 100))
+    rows = [(3, own + other[:150] + own[:150]), (5, other)]
+    docs = spark.createDataFrame([rows[0], *rows], DOCS).repartition(partitions)
+    found = [(r.doc_id, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()]
+    want = [(doc, kept) for doc, (_, kept, _) in strings_by_hand(rows).items()]
+    assert sorted(found) == sorted([want[0], *want])
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_strings, remove_repeated_passages])
 def test_no_documents(spark, remove):
     assert remove(spark.createDataFrame([], DOCS)).collect() == []
