@@ -7,7 +7,8 @@ equal windows always meet in the same file. Three steps then decide every window
 1. Of equal whole stretches, all but the first are covered. This settles most copies by their
    hashes alone.
 2. The remaining stretches of a phrase differ somewhere. Only their text is sent to groups of
-   bounded size, where an index over their suffixes finds the windows that they share.
+   bounded size, where an index over their suffixes finds the windows that they share. A phrase with
+   too many stretches for a group has its windows settled one by one, by their hashes.
 3. Covered windows return to their documents as spans.
 """
 
@@ -90,11 +91,22 @@ def covered_spans(docs: DataFrame, what: Repeats, find_shared: Callable[[pa.Tabl
     def find(group: pa.Table) -> pa.Table:
         return find_shared(group)
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield _window_rows(part, what, crowded)
+
+    # Few by nature: each has more than GROUP_STRETCHES stretches.
+    crowded = np.array([r.phrase for r in unclear.filter("crowded").select("phrase").distinct().collect()], np.int64)
+    unclear = unclear.filter("NOT crowded")
     groups = max(1, -(-unclear.count() // GROUP_STRETCHES))
-    texts = (unclear.groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "span", "crowded")).alias("stretches"))
+    texts = (unclear.groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "span")).alias("stretches"))
              .join(docs, "doc_id").mapInArrow(cut, "phrase long, doc_id long, span long, content binary"))
     shared = (texts.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(groups)).cast("int"))
               .groupBy("part").applyInArrow(find, "doc_id long, span long"))
+    if len(crowded):
+        windows = docs.mapInArrow(hashed, "phrase long, own long, doc_id long, span long")
+        shared = shared.unionAll(_later_windows(materialise(windows, "windows"), what))
     return (judged.filter("later").select("doc_id", "span").unionAll(shared)
             .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
 
@@ -118,22 +130,49 @@ def _stretch_rows(batch: pa.RecordBatch, what: Repeats) -> pa.RecordBatch:
         "span": at * SPAN + found.windows[order], "later": later})
 
 
+def _later_windows(windows: DataFrame, what: Repeats) -> DataFrame:
+    """doc_id and span of the windows that an equal one precedes, told by the hashes of phrase and window.
+
+    The first of equal windows is found by partial minima. What is more frequent than a group may be
+    large is rare enough to be sent to every task, so no task receives all copies of a window.
+    """
+    key, place = ["phrase", "own"], F.struct("doc_id", "span")
+    first = materialise(windows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "firsts")
+    often, seldom = (first.filter(F.col("copies") > GROUP_STRETCHES), first.filter(F.col("copies") <= GROUP_STRETCHES))
+    marked = windows.join(F.broadcast(often.drop("copies")), key, "left")
+    met = marked.filter("first IS NULL").drop("first").join(seldom.drop("copies"), key)
+    later = F.col("doc_id") > F.col("first.doc_id") if what.across else place > F.col("first")
+    return marked.filter("first IS NOT NULL").unionByName(met).filter(later).select("doc_id", "span")
+
+
+def _window_rows(batch: pa.RecordBatch, what: Repeats, phrases: np.ndarray) -> pa.RecordBatch:
+    """The windows of all stretches of some phrases, with their hashes. Equal
+    stretches that are covered as a whole are left out."""
+    symbols = Symbols(batch["text"], what.of_words)
+    found = stretches(symbols.hash, symbols.first, what.window, what.phrase)
+    doc = batch["doc_id"].to_numpy(zero_copy_only=False)
+    listed = np.flatnonzero(np.isin(found.phrase.view(np.int64), phrases))
+    phrase, whole, owner, at = found.phrase[listed], found.whole[listed], found.text[listed], found.at[listed]
+    order = np.lexsort((at, doc[owner], whole, phrase))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(phrase[order]) != 0) | (np.diff(whole[order]) != 0)
+    if what.across:  # copies within the first document are not covered as a whole
+        head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        new = doc[owner[order]] == doc[owner[order]][head]
+    first = order[new]
+    count = found.windows[listed][first]
+    owner, phrase, at = np.repeat(owner[first], count), np.repeat(phrase[first], count), ranges(at[first], count)
+    own = rolling_hash(symbols.hash, what.window)[symbols.first[owner] + at]
+    return pa.RecordBatch.from_pydict({"phrase": phrase.view(np.int64), "own": own.view(np.int64), "doc_id": doc[owner], "span": at * SPAN + 1})
+
+
 def _stretch_texts(batch: pa.RecordBatch, what: Repeats) -> pa.RecordBatch:
-    """The text of the listed stretches. Windows of a crowded phrase go one by one, filed under their
-    whole text: the longest prefix there is."""
+    """The text of the listed stretches."""
     symbols = Symbols(batch["text"], what.of_words)
     listed = batch["stretches"]
     owner = np.repeat(np.arange(len(batch)), listed.value_lengths().to_numpy(zero_copy_only=False))
-    phrase, span, crowded = (x.to_numpy(zero_copy_only=False) for x in listed.flatten().flatten())
+    phrase, span = (x.to_numpy(zero_copy_only=False) for x in listed.flatten().flatten())
     at, count = span // SPAN, span % SPAN
-    if crowded.any():
-        each = np.where(crowded, count, 1)
-        at = ranges(at, each)
-        owner, phrase, crowded, count = (np.repeat(x, each) for x in (owner, phrase, crowded, count))
-        count = np.where(crowded, 1, count)
-        own = rolling_hash(symbols.hash, what.window)[(symbols.first[owner] + at)[crowded]]
-        phrase = phrase.copy()
-        phrase[crowded] = own.view(np.int64)
     head = symbols.first[owner] + at
     begin, end = symbols.begin[head], symbols.end[head + count + what.window - 2]
     content = symbols.data[ranges(begin, end - begin)]

@@ -5,7 +5,7 @@ import pytest
 
 from cardiolens.llm.suffix_arrays import remove_repeated_strings
 from cardiolens.llm.suffix_trees import remove_repeated_passages
-from cardiolens.llm import repeats
+from cardiolens.llm import repeats, suffix_arrays, suffix_trees
 from tests.llm.made_texts import odd_corpus, prose
 
 DOCS = "doc_id long, text string"
@@ -69,6 +69,20 @@ def test_crowded_phrases_are_split_without_loss(spark, monkeypatch):
     assert passages(spark, rows) == passages_by_hand(rows)
 
 
+def test_no_task_gets_all_copies_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", 20)
+    for module, name in [(suffix_arrays, "previous_factors"), (suffix_trees, "deep_nodes")]:
+        def few(table, length, work=getattr(module, name)):
+            assert len(table) < 200
+            return work(table, length)
+        monkeypatch.setattr(module, name, few)
+    rng = random.Random(0)
+    passage = " ".join(prose(rng, 40))
+    rows = [(i, f"{' '.join(prose(rng, 30))} {passage}") for i in range(400)]
+    assert strings(spark, rows) == strings_by_hand(rows)
+    assert passages(spark, rows) == passages_by_hand(rows)
+
+
 def test_text_outside_removed_passages_keeps_its_white_space(spark):
     passage = " ".join(f"w{i}" for i in range(13))
     rows = [(1, passage), (2, f"first\n\n  line {passage}\nlast\t line ")]
