@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bit_slices, fm_index, html_text, language, minhash, packing, suffix_arrays, suffix_trees
+from cardiolens.llm import (bit_slices, fm_index, html_text, language, minhash, packing, periodic_runs, suffix_arrays,
+                            suffix_trees, url_rules)
 from cardiolens.sources.tables import read_table
 
+# Which sites and which of their language sections to take: (host, path, verdict).
+SITE_RULES = """VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+                       ('net', '/es/', 'block'), ('net', '/fr/', 'block') AS rules(host, path, verdict)"""
+
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces, placed in as few 2048-token training sequences as possible.
@@ -68,3 +73,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     texts = html_text.extract_main_text(pages, html_text.fit_judge(pages))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def loops_removed(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document, its longest one, and what is left once runs are cut to one period."""
+    cut = periodic_runs.remove_periodic_runs(docs, carry=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    length, start, period = longest.length, -longest.start, -longest.period
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    runs = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+                      period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                      F.sha2(runs.cast("binary"), 256).alias("runs_sha256"),
+                      F.sha2(words.cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the site rules take or refuse the url of each page, and by which rule."""
+    rules = spark.sql(f"SELECT * FROM {SITE_RULES}")
+    return url_rules.filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
