@@ -11,7 +11,8 @@ from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import features, sampling
 from cardiolens.operators.cleaning import CleanResult, RecodeRules, clean_survey, recode_values
 from cardiolens.operators.metrics import accuracy, roc_auc
-from cardiolens.operators.models import Settings, coefficient_frame, cross_validate, fit_variant, study_grid
+from cardiolens.operators.models import Settings, coefficient_frame, fit_variant, study_grid
+from cardiolens.operators.tuning import cross_validate, folded_rows
 from cardiolens.plans import comparisons, study
 from cardiolens.sources.tables import materialise, shared_work_dir
 from cardiolens.sources.files import read_headed_survey, write_csv
@@ -133,9 +134,9 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
     book = features.fit_codes(clean, schema.CATEGORICAL_FEATURES)
     rows = sampling.split_then_oversample(clean, schema.LABEL, 0.2, study.SEED, [schema.KEY])
     train = study.label_and_codes(rows.where(F.col("split") == "train"), book)
-    train = materialise(sampling.assign_folds(train, 3, study.SEED, [schema.KEY]).select(
-        study.LABEL_COL, "fold", *schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS))
-    result = cross_validate(train, study.recipe("raw"), study_grid(), folds=3)
+    train = folded_rows(sampling.assign_folds(train, 3, study.SEED, [schema.KEY]),
+                        [*schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS], study.LABEL_COL)
+    result = cross_validate(train, study.recipe("raw"), study_grid())
     out = [(g.reg_param, g.elastic_net_param, g.max_iter, result.mean_accuracy[i], i == result.best_index)
            for i, g in enumerate(result.grid)]
     return spark.createDataFrame(out, "reg_param double, elastic_net_param double, max_iter int, "

@@ -186,13 +186,16 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
 
 
 def fit_components(df: DataFrame, features: Sequence[str]) -> Components:
-    """All principal components of the columns' covariance, largest variance first.
+    """All principal components of the columns' covariance, which comes from one distributed pass."""
+    return components_of(covariance_matrix(df, features), features)
 
-    The covariance comes from one distributed pass; its eigen-decomposition (d x d, d the
-    number of features) runs on the driver.  Each component's sign is fixed so that its
-    largest-magnitude loading is positive.
+
+def components_of(cov: np.ndarray, features: Sequence[str]) -> Components:
+    """All principal components of a covariance matrix, largest variance first.
+
+    Its eigen-decomposition (d x d, d the number of features) runs on the driver.  Each component's
+    sign is fixed so that its largest-magnitude loading is positive.
     """
-    cov = covariance_matrix(df, features)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)

@@ -1,4 +1,4 @@
-"""Logistic-regression variants, their fitting, scoring and cross-validated tuning.
+"""Logistic-regression variants, their fitting and scoring.
 
 A variant is a recipe for the feature vector:
 
@@ -6,16 +6,13 @@ A variant is a recipe for the feature vector:
 * ``scaled``: min-max scaled numeric fields, then the category codes;
 * ``pca_k``: the scaled vector projected on its top k principal components (uncentred).
 
-Scalers and components are fitted on the rows a model is trained on, inside every
-cross-validation fold too.  The model is MLlib's binomial ``LogisticRegression``; its gradient
+Scalers and components are fitted on the rows a model is trained on.  The model is MLlib's binomial ``LogisticRegression``; its gradient
 sums run on the executors, and only coefficients come back.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -82,7 +79,7 @@ class VariantModel:
     feature_names: list[str] = field(default_factory=list)
 
     def features(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return _features(df, self.recipe, self.scaler, self.components, keep)
+        return variant_features(df, self.recipe, self.scaler, self.components, keep)
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` columns plus probability of class 1 and the 0/1 prediction (1 above 0.5)."""
@@ -98,7 +95,7 @@ class VariantModel:
         return rows
 
 
-def _features(df: DataFrame, recipe: Recipe, scaler: MinMax | None, comps: Components | None,
+def variant_features(df: DataFrame, recipe: Recipe, scaler: MinMax | None, comps: Components | None,
               keep: Sequence[str]) -> DataFrame:
     keep = [c for c in keep]
     if recipe.scale:
@@ -146,7 +143,7 @@ def fit_variant(train: DataFrame, recipe: Recipe, settings: Settings = Settings(
     scaler, comps = fit_inputs(train, recipe, components)
     # The optimiser reads its input once per iteration plus for its statistics: keep the
     # feature vectors in memory (spilling to disk) for the duration of the fit.
-    vectors = _features(train, recipe, scaler, comps, [label]).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = variant_features(train, recipe, scaler, comps, [label]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_vectors(vectors, settings, label)
     finally:
@@ -159,7 +156,7 @@ def weighted_vectors(train: DataFrame, recipe: Recipe, scaler: MinMax | None, co
     """The different feature vectors of ``train`` with the ``keep`` columns, and how many rows have each
     (``weight``).  Repeated minority rows are most of a balanced table, so fits read far fewer rows."""
     distinct = train.groupBy(*keep, *recipe.numeric, *recipe.codes).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    return _features(distinct, recipe, scaler, comps, [*keep, "weight"])
+    return variant_features(distinct, recipe, scaler, comps, [*keep, "weight"])
 
 
 def evaluate(model: VariantModel, df: DataFrame, label: str = "label") -> dict:
@@ -172,62 +169,5 @@ def evaluate(model: VariantModel, df: DataFrame, label: str = "label") -> dict:
     return {"rows": acc["n"], "accuracy": acc["accuracy"], "auc": None if auc is None else auc["auc"]}
 
 
-@dataclass
-class TuningResult:
-    """Mean held-out accuracy per grid point, the chosen point and the refitted model."""
-
-    grid: list[Settings]
-    mean_accuracy: list[float]
-    best_index: int
-    model: VariantModel
-    seconds: float
-
-
-def cross_validate(train: DataFrame, recipe: Recipe, grid: Sequence[Settings], folds: int = 3,
-                   fold_col: str = "fold", label: str = "label", parallelism: int = 8) -> TuningResult:
-    """Score every grid point by mean accuracy over held-out folds and refit the best on all rows.
-
-    Ties go to the first point in grid order.  The variant's scaler and components are fitted once on
-    ``train``, whose vectors all fits share; ``parallelism`` fits run at a time.
-    """
-    start = time.time()
-    scaler, comps = fit_inputs(train, recipe)
-    vectors = weighted_vectors(train, recipe, scaler, comps, [label, fold_col]).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Settings that differ only in max_iter share one optimisation path: a fit that converged in
-    # fewer iterations than a smaller cap is exactly the fit under that cap, so it is reused.
-    families: dict[tuple, list[Settings]] = {}
-    for s in dict.fromkeys(grid):
-        families.setdefault((s.reg_param, s.elastic_net_param, s.tol), []).append(s)
-
-    def score(task: tuple[list[Settings], int]) -> dict[tuple[Settings, int], float | None]:
-        members, fold = task
-        rest, held = vectors.where(F.col(fold_col) != fold), vectors.where(F.col(fold_col) == fold)
-        out, model, right = {}, None, None
-        for s in sorted(members, key=lambda m: -m.max_iter):
-            if model is None or not model.hasSummary or model.summary.totalIterations >= s.max_iter:
-                model = fit_vectors(rest, s, label, "weight")
-                hit = F.when(F.col("prediction") == F.col(label), F.col("weight")).otherwise(0.0)
-                right = model.transform(held).agg((F.sum(hit) / F.sum("weight")).alias("a")).first()["a"]
-            out[s, fold] = right
-        return out
-
-    scores: dict = {}
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for part in pool.map(score, [(m, f) for m in families.values() for f in range(folds)]):
-                scores.update(part)
-        means = []
-        for s in grid:
-            known = [scores[s, f] for f in range(folds) if scores[s, f] is not None]
-            means.append(sum(known) / len(known) if known else float("nan"))
-        best = max(range(len(grid)), key=lambda i: (means[i], -i))
-        model = fit_vectors(vectors, grid[best], label, "weight")
-    finally:
-        vectors.unpersist()
-    fitted = VariantModel(recipe, scaler, comps, model, grid[best], feature_names(recipe))
-    return TuningResult(list(grid), means, best, fitted, time.time() - start)
-
-
 def coefficient_frame(spark: SparkSession, model: VariantModel) -> DataFrame:
     return spark.createDataFrame(model.coefficient_rows(), "position int, term string, coefficient double")

@@ -23,10 +23,10 @@ from cardiolens import schema
 from cardiolens.operators import sampling
 from cardiolens.operators.features import CodeBook, fit_codes, fit_components, outcome_code, variance_frame
 from cardiolens.operators.metrics import accuracy, confusion_counts, roc_auc, roc_points
-from cardiolens.operators.models import (VARIANTS, Recipe, Settings, TuningResult, VariantModel, cross_validate,
-                                         evaluate, fit_variant, study_grid)
-from cardiolens.sources.tables import materialise
+from cardiolens.operators.models import VARIANTS, Recipe, Settings, VariantModel, evaluate, fit_variant, study_grid
+from cardiolens.operators.tuning import TuningResult, cross_validate, folded_rows
 from cardiolens.sources.files import report_frame, report_lines, write_csv, write_reports
+from cardiolens.sources.tables import materialise
 
 SEED = 42
 LABEL_COL = "label"
@@ -75,8 +75,9 @@ def _scored_test(spark: SparkSession, outcomes: list[VariantOutcome], test: Data
 
 def tune_all(train: DataFrame, variants: tuple[str, ...]) -> dict[str, TuningResult]:
     """Tune the variants one after another, so that the seconds of each are its own; the fits of a
-    variant run side by side."""
-    return {name: cross_validate(train, recipe(name), study_grid()) for name in variants}
+    variant run side by side and share the counted rows."""
+    rows = folded_rows(train, [*schema.NUMERIC_FEATURES, *schema.CODE_COLUMNS], LABEL_COL)
+    return {name: cross_validate(rows, recipe(name), study_grid()) for name in variants}
 
 
 def evaluate_all(spark: SparkSession, models: dict[str, VariantModel], data: DataFrame) -> dict:

@@ -13,16 +13,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, which it names in ``spark.checkpoint.dir``."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    return base.rstrip("/")
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run under the cluster's shared checkpoint folder.
 
     Jobs that land tables or keep streaming progress need storage every executor and a
-    restarted driver can see; the cluster names it in ``spark.checkpoint.dir``.
+    restarted driver can see.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_base(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def materialise(df: DataFrame, purpose: str = "table") -> DataFrame:
