@@ -1,4 +1,4 @@
-"""Quantile expressions with the two conventions the study uses."""
+"""Column expressions for statistics."""
 
 from __future__ import annotations
 
@@ -6,25 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rank_quantile(column: str, p: float) -> Column:
-    """Exact p-quantile taken from the data: the value at 1-based rank ceil(p·n) in ascending order.
-
-    The aggregate keeps one counter per distinct value, merged across tasks.
-    """
-    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
-
-
 def sketch_quantiles(column: str, probabilities: list[float], relative_error: float) -> Column:
     """Approximate quantiles from a mergeable sketch with the given rank error (one pass)."""
     accuracy = max(1, int(round(1.0 / relative_error)))
     return F.percentile_approx(F.col(column), [float(p) for p in probabilities], accuracy)
 
 
-def interpolated_quantile(column: str, p: float) -> Column:
-    """Exact p-quantile interpolated linearly at position (n - 1)·p of the ascending values."""
-    return F.percentile(F.col(column), F.lit(float(p)))
-
-
 def finite(column: str) -> Column:
     """The column with NaN turned into null, so aggregates skip both."""
     c = F.col(column)

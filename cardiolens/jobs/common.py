@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.operators.cleaning import CleanResult, clean_survey, recode_rules_from_table
+from cardiolens.sources.kept import input_state, place
 from cardiolens.sources.tables import read_table
 
 
@@ -23,6 +24,9 @@ def risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "risk_scores")
 
 
-def cleaning(spark: SparkSession, folder: str, relative_error: float = 0.0) -> CleanResult:
-    """The study's cleaning of survey_responses with exact quartiles."""
-    return clean_survey(survey(spark, folder), recode_rules(spark, folder), relative_error=relative_error)
+def cleaning(spark: SparkSession, folder: str) -> CleanResult:
+    """The study's cleaning of survey_responses with exact quartiles.  It runs once for the same files and
+    rules; jobs that come later read what it has written."""
+    records = survey(spark, folder)
+    where = place(spark, "cleaned", input_state(records), input_state(read_table(spark, folder, "recode_rules")))
+    return clean_survey(records, recode_rules(spark, folder), where=where)

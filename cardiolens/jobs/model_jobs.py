@@ -9,7 +9,7 @@ from cardiolens import schema
 from cardiolens.jobs.common import cleaning, recode_rules, survey
 from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import features, sampling
-from cardiolens.operators.cleaning import CleanResult, RecodeRules, clean_survey, recode_values
+from cardiolens.operators.cleaning import RecodeRules, clean_survey, recode_values
 from cardiolens.operators.metrics import accuracy, roc_auc
 from cardiolens.operators.models import Settings, coefficient_frame, fit_variant, study_grid
 from cardiolens.operators.tuning import cross_validate, folded_rows
@@ -100,8 +100,7 @@ def pca_project(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_raw_variant(spark: SparkSession, folder: str) -> DataFrame:
     """Unpenalised raw-variant coefficients over all cleaned records."""
-    coded, _ = _coded_clean(spark, folder)
-    return coefficient_frame(spark, fit_variant(coded, study.recipe("raw"), TIGHT))
+    return coefficient_frame(spark, study.raw_model_on_clean(cleaning(spark, folder), TIGHT)[0])
 
 
 def fit_scaled_variant(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +123,7 @@ def fit_pca_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_heart_attack(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned records scored by the raw model: probability and 0/1 prediction at 0.5."""
-    model, _, data = study.raw_model_on_clean(_clean(spark, folder))
+    model, _, data = study.raw_model_on_clean(cleaning(spark, folder))
     return model.transform(data, [schema.KEY, study.LABEL_COL])
 
 
@@ -162,21 +161,18 @@ def compare_balancing_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heart_risk_study(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole study: train and test accuracy, AUC and tuning seconds per variant.  Reports,
-    the explained-variance CSV, ROC points and confusion counts land in a run folder under the
-    cluster's checkpoint folder."""
-    return _study(spark, cleaning(spark, folder))
-
+    """The whole study: train and test accuracy, AUC and tuning seconds per variant.
 
-def _study(spark: SparkSession, result: CleanResult) -> DataFrame:
-    out = shared_work_dir(spark, "heart-risk-study")
-    result.stage_counts().write.parquet(f"{out}/stage_counts")
-    return study.run_study(spark, result.cleaned, output_dir=out).summary
+    Reports, models, the explained-variance CSV, ROC points and confusion counts land beside the returned
+    table under the cluster's checkpoint folder, and the stage counts beside the cleaned table.  The study
+    of the same files runs once; a stopped one keeps its finished fits.
+    """
+    return spark.read.parquet(f"{study.finished_study(spark, cleaning(spark, folder))}/summary")
 
 
 def study_from_headed_csv(spark: SparkSession, csv_path: str, rules: RecodeRules) -> DataFrame:
     """The whole study on headed CSV files whose records carry no id; files as in ``heart_risk_study``."""
-    return _study(spark, clean_survey(read_headed_survey(spark, csv_path), rules))
+    return spark.read.parquet(f"{study.finished_study(spark, clean_survey(read_headed_survey(spark, csv_path), rules))}/summary")
 
 
 def tune_logistic_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,15 +183,13 @@ def tune_logistic_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_model_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each variant's text report as (variant, line_no, text); the files land in a run folder."""
-    out = shared_work_dir(spark, "model-reports")
-    outcome = study.run_study(spark, _clean(spark, folder), output_dir=out)
-    return outcome.reports
+    """Each variant's text report as (variant, line_no, text), from the finished study of the same records."""
+    return spark.read.parquet(f"{study.finished_study(spark, cleaning(spark, folder))}/report_lines")
 
 
 def explain_risk_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """How much each answer raises or lowers each record's predicted log-odds against the average record."""
-    model, _, data = study.raw_model_on_clean(_clean(spark, folder))
+    model, _, data = study.raw_model_on_clean(cleaning(spark, folder))
     return comparisons.contributions(model, data, schema.KEY)
 
 
@@ -237,7 +231,7 @@ def scale_new_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_intake_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh intake records with complete numeric fields scored by the raw model."""
-    model, book, _ = study.raw_model_on_clean(_clean(spark, folder))
+    model, book, _ = study.raw_model_on_clean(cleaning(spark, folder))
     coded = book.apply(_intake_recoded(spark, folder))
     complete = F.lit(True)
     for c in schema.NUMERIC_FEATURES:

@@ -11,13 +11,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardiolens import schema
-from cardiolens.functions.stats import rank_quantile, sketch_quantiles
-from cardiolens.sources.tables import materialise as checkpointed
+from cardiolens.functions.ranking import exact_quantiles
+from cardiolens.functions.stats import sketch_quantiles
+from cardiolens.sources.kept import finished, new_run
+from cardiolens.sources.tables import shared_work_dir
 
 # Rules by column, or a table of them (column_name, raw_value, clean_value).
 RecodeRules = Mapping[str, Mapping[str, str]] | DataFrame
@@ -97,8 +99,8 @@ class Fence:
 
 def _quartiles(df: DataFrame, column: str, relative_error: float) -> tuple[float | None, float | None]:
     if relative_error == 0:
-        row = df.agg(rank_quantile(column, 0.25).alias("q1"), rank_quantile(column, 0.75).alias("q3")).first()
-        return row["q1"], row["q3"]
+        row = exact_quantiles(df, [column], [0.25, 0.75]).first()
+        return (row["quantiles"][0], row["quantiles"][1]) if row else (None, None)
     row = df.agg(sketch_quantiles(column, [0.25, 0.75], relative_error).alias("q")).first()
     return (None, None) if row["q"] is None else (row["q"][0], row["q"][1])
 
@@ -150,30 +152,17 @@ def remove_outliers(
 
 @dataclass
 class CleanResult:
-    """The stages of the study's cleaning, each a lazy DataFrame."""
+    """The study's cleaning: its first stage as a filter, the later ones from the folder that a finished run
+    has written."""
 
-    read: DataFrame
+    path: str
     complete: DataFrame
     deduplicated: DataFrame
     cleaned: DataFrame
-    fences: list[Fence]
 
     def stage_counts(self) -> DataFrame:
-        """Row and column counts after each stage, as one small DataFrame."""
-        stages = [(1, "read", self.read), (2, "drop_nulls", self.complete),
-                  (3, "recode_drop_dedupe", self.deduplicated), (4, "outliers", self.cleaned)]
-        parts = [
-            frame.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"),
-                F.col("row_count").cast("long").alias("row_count"),
-                F.lit(len(frame.columns)).cast("int").alias("column_count"),
-            )
-            for no, name, frame in stages
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Row and column counts after each stage, as they were counted while the stages were written."""
+        return self.cleaned.sparkSession.read.parquet(f"{self.path}/stages")
 
 
 def clean_survey(
@@ -182,24 +171,45 @@ def clean_survey(
     drop: Sequence[str] = schema.UNUSED_FIELDS,
     outlier_columns: Sequence[str] | None = None,
     relative_error: float = 0.0,
-    materialise: bool = True,
+    where: str | None = None,
 ) -> CleanResult:
     """The study's cleaning: drop incomplete rows, recode, drop fields, deduplicate, and
     filter numeric outliers column by column (numeric columns in schema order when not given,
-    without the key and the label).  With ``materialise`` the deduplicated rows are written once
-    in the shared checkpoint folder (``spark.checkpoint.dir``)."""
-    complete = drop_incomplete(df)
-    deduplicated = drop_duplicates(drop_columns(recode_values(complete, rules), drop))
-    if materialise:
-        # The fences need one pass per column and every later step reads the result: write the
-        # deduplicated rows once as Parquet instead of re-running the
-        # deduplicating shuffle for each of them.
-        deduplicated = checkpointed(deduplicated)
+    without the key and the label).
+
+    The deduplicated and the cleaned rows are written once, to ``where`` if given.  If a run has finished
+    there, its result is returned: name a place that stands for the input and all arguments.
+    """
+    spark = df.sparkSession
+    where = where or shared_work_dir(spark, "cleaning")
+    path = finished(spark, where, "stages")
+    if path is None:
+        path = new_run(where)
+        _write_stages(df, drop_columns(recode_values(drop_incomplete(df), rules), drop), outlier_columns, relative_error, path)
+    return CleanResult(path, drop_incomplete(df), spark.read.parquet(f"{path}/deduplicated"), spark.read.parquet(f"{path}/cleaned"))
+
+
+def _write_stages(df: DataFrame, complete: DataFrame, outlier_columns: Sequence[str] | None, relative_error: float,
+                  path: str) -> None:
+    """Write the later stages of the cleaning and count every stage on the way.
+
+    Rows are observed where they are written, after the last shuffle, so a task that runs twice counts once.
+    How many rows were complete is the sum of the copies that the deduplication merges.
+    """
+    spark = df.sparkSession
+    merged, kept = Observation(), Observation()
+    counted = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    counted = counted.observe(merged, F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("complete"))
+    counted.drop("__copies").write.parquet(f"{path}/deduplicated")
+    deduplicated = spark.read.parquet(f"{path}/deduplicated")
     if outlier_columns is None:
         outlier_columns = numeric_feature_columns(deduplicated, exclude=[schema.KEY, schema.LABEL])
-    fences = outlier_fences(deduplicated, outlier_columns, relative_error)
-    cleaned = apply_fences(deduplicated, fences)
-    return CleanResult(df, complete, deduplicated, cleaned, fences)
+    cleaned = remove_outliers(deduplicated, outlier_columns, relative_error)
+    cleaned.observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/cleaned")
+    width = len(deduplicated.columns)
+    rows = [(1, "read", df.count(), len(df.columns)), (2, "drop_nulls", merged.get["complete"] or 0, len(df.columns)),
+            (3, "recode_drop_dedupe", merged.get["rows"], width), (4, "outliers", kept.get["rows"], width)]
+    spark.createDataFrame(rows, "stage_no int, stage string, row_count bigint, column_count int").coalesce(1).write.parquet(f"{path}/stages")
 
 
 def numeric_feature_columns(df: DataFrame, exclude: Sequence[str] = (schema.KEY, schema.LABEL)) -> list[str]:

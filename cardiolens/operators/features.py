@@ -14,9 +14,10 @@ import numpy as np
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardiolens.functions.ranking import running_sums
 from cardiolens.sources.tables import materialise
 
 # Distinct category values that a code book holds in memory; columns beyond are coded by a join.
@@ -28,13 +29,15 @@ def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Distinct non-null values, compared exactly, get codes 0, 1, ... by falling row count, ties
     by ascending binary string order.  Each column also gets a row with a null value and code
-    equal to its number of values, the code of null and unseen values.
+    equal to its number of values, the code of null and unseen values.  Ranks come from ordered ranges
+    of all columns' values, so a column with very many values spreads over tasks.
     """
     long = df.select(*columns).unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    order = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    coded = counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
-    spare = coded.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code")).select(
+    ranked = running_sums(counts.withColumn("one", F.lit(1).cast("long")), ["column_name"], "row_count", ["one"],
+                          descending=True, tiebreak=["value"])
+    coded = ranked.withColumn("code", (F.col("cum_one") - 1).cast("int"))
+    spare = coded.groupBy("column_name").agg(F.max("total_one").cast("int").alias("code")).select(
         "column_name", F.lit(None).cast("string").alias("value"), "code", F.lit(0).cast("long").alias("row_count"))
     present = spare.select("column_name")
     empty_cols = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string").join(

@@ -10,13 +10,16 @@ is bounded by the number of columns, not by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardiolens.functions.stats import finite, interpolated_quantile, rank_quantile, sketch_quantiles
+from cardiolens.functions.ranking import exact_quantiles, value_counts
+from cardiolens.functions.stats import finite, sketch_quantiles
 
 
 def _long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -75,18 +78,24 @@ def quartiles(df: DataFrame, columns: Sequence[str], relative_error: float = 0.0
     With ``relative_error`` 0 they are exact rank quartiles (value at rank ceil(p·n)),
     otherwise one-pass sketch quartiles within that rank error.
     """
+    if relative_error == 0:
+        found = exact_quantiles(df, columns, [0.25, 0.75]).select(
+            "column_name", "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
+        return _with_all_columns(found, columns)
     clean = df.select(*[finite(c).alias(c) for c in columns])
     aggs = []
     for c in columns:
-        aggs.append(F.count(c).alias(f"n__{c}"))
-        if relative_error == 0:
-            aggs += [rank_quantile(c, 0.25).alias(f"q1__{c}"), rank_quantile(c, 0.75).alias(f"q3__{c}")]
-        else:
-            q = sketch_quantiles(c, [0.25, 0.75], relative_error)
-            aggs += [q[0].alias(f"q1__{c}"), q[1].alias(f"q3__{c}")]
+        q = sketch_quantiles(c, [0.25, 0.75], relative_error)
+        aggs += [F.count(c).alias(f"n__{c}"), q[0].alias(f"q1__{c}"), q[1].alias(f"q3__{c}")]
     return _stack_struct(clean.agg(*aggs), columns, {"n": "long", "q1": "double", "q3": "double"})
 
 
+def _with_all_columns(found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: those without a value get n 0 and nulls."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(found, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def class_counts(df: DataFrame, label: str) -> DataFrame:
     """(label, row_count, share) per label value present, nulls included as a value."""
     counts = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("row_count"))
@@ -194,14 +203,12 @@ def _column_stats(df: DataFrame, columns: Sequence[str], with_quartiles: bool) -
     for c in columns:
         aggs += [F.count(c).alias(f"n__{c}"), F.min(c).alias(f"a__{c}"), F.max(c).alias(f"b__{c}"),
                  F.stddev_samp(c).alias(f"sd__{c}")]
-        if with_quartiles:
-            aggs += [interpolated_quantile(c, 0.25).alias(f"q1__{c}"),
-                     interpolated_quantile(c, 0.5).alias(f"median__{c}"),
-                     interpolated_quantile(c, 0.75).alias(f"q3__{c}")]
-    fields = {"n": "long", "a": "double", "b": "double", "sd": "double"}
-    if with_quartiles:
-        fields.update({"q1": "double", "median": "double", "q3": "double"})
-    return _stack_struct(df.agg(*aggs), columns, fields)
+    stats = _stack_struct(df.agg(*aggs), columns, {"n": "long", "a": "double", "b": "double", "sd": "double"})
+    if not with_quartiles:
+        return stats
+    found = exact_quantiles(df, columns, [0.25, 0.5, 0.75], interpolated=True)
+    names = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
+    return stats.join(found.select("column_name", *names), "column_name", "left")
 
 
 def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -250,22 +257,32 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], points: int = 200) -
     """Gaussian kernel density on ``points`` grid points from each column's minimum to maximum,
     bandwidth sd·n^(-1/5); null densities when sd is 0 or n < 2.
 
-    Values are first counted per distinct value, so the work is distinct values × grid points.
+    Equal values are counted once.  Each task adds up its values' curves, and only the sums, ``points``
+    numbers per task and column, are passed on.
     """
-    values = _long(df.select(*columns), columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    distinct = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("m"))
     stats = _column_stats(df.select(*[finite(c).alias(c) for c in columns]), columns, False)
     h = F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)
     params = stats.select("column_name", "n", "a", "b", h.alias("h"))
     grid = F.col("a") + F.col("point_no") * (F.col("b") - F.col("a")) / float(points - 1)
     inv_root_2pi = 1.0 / math.sqrt(2.0 * math.pi)
-    contrib = (distinct.join(F.broadcast(params), "column_name")
-               .where(F.col("h") > 0)
-               .select("column_name", "m", "value", "h",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"), "a", "b")
-               .withColumn("z", (grid - F.col("value")) / F.col("h"))
-               .groupBy("column_name", "point_no")
-               .agg(F.sum(F.col("m") * F.exp(-0.5 * F.col("z") * F.col("z"))).alias("k")))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        curves: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names = batch["column_name"].dictionary_encode()
+            a, b, h, value, n = (batch[c].to_numpy() for c in ("a", "b", "h", "value", "n"))
+            for k, name in enumerate(names.dictionary.to_pylist()):
+                own = np.flatnonzero(names.indices.to_numpy() == k)
+                x = np.linspace(a[own[0]], b[own[0]], points)
+                for rows in np.array_split(own, len(own) // 4096 + 1):
+                    z = (x - value[rows, None]) / h[own[0]]
+                    curves[name] = curves.get(name, 0.0) + n[rows] @ np.exp(-0.5 * z * z)
+        for name, curve in curves.items():
+            yield pa.RecordBatch.from_pydict({"column_name": [name] * points, "point_no": np.arange(points), "k": curve})
+
+    weighted = value_counts(df, columns).join(F.broadcast(params.drop("n").where("h > 0")), "column_name")
+    contrib = (weighted.mapInArrow(add_up, "column_name string, point_no long, k double")
+               .groupBy("column_name", "point_no").agg(F.sum("k").alias("k")))
     all_points = params.select("column_name", "n", "a", "b", "h",
                                F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"))
     density = F.when((F.col("h") > 0) & (F.col("n") >= 2),

@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from cardiolens import schema
 from cardiolens.operators import sampling
+from cardiolens.operators.cleaning import CleanResult
 from cardiolens.operators.features import CodeBook, fit_codes, fit_components, outcome_code, variance_frame
 from cardiolens.operators.metrics import accuracy, confusion_counts, roc_auc, roc_points
+from cardiolens.operators.model_store import kept_variant, save_variant
 from cardiolens.operators.models import VARIANTS, Recipe, Settings, VariantModel, evaluate, fit_variant, study_grid
 from cardiolens.operators.tuning import TuningResult, cross_validate, folded_rows
 from cardiolens.sources.files import report_frame, report_lines, write_csv, write_reports
+from cardiolens.sources.kept import finished, new_run, place
 from cardiolens.sources.tables import materialise
 
 SEED = 42
@@ -112,8 +115,8 @@ def run_study(spark: SparkSession, clean: DataFrame, output_dir: str | None = No
     a response_id are told apart by all their answers.
 
     With ``output_dir`` it also writes a text report per variant, the explained-variance
-    table of the unscaled feature vector as a headed CSV, and the test rows' ROC points and
-    confusion counts.
+    table of the unscaled feature vector as a headed CSV, the tuned models, the test rows' ROC points
+    and confusion counts, and last the summary.
     """
     key = [schema.KEY] if schema.KEY in clean.columns else clean.columns
     balanced = sampling.oversample(clean, schema.LABEL, SEED, key, copy_col="copy_no")
@@ -148,6 +151,9 @@ def run_study(spark: SparkSession, clean: DataFrame, output_dir: str | None = No
             write_reports(outcome.reports, os.path.join(output_dir, "reports"))
             write_csv(outcome.variance, os.path.join(output_dir, "pca_explained_variance"),
                       ["Principal Component", "Explained Variance Ratio"])
+            for name in variants:
+                save_variant(spark, tunings[name].model, book, os.path.join(output_dir, "models", name))
+            outcome.reports.write.mode("errorifexists").parquet(os.path.join(output_dir, "report_lines"))
             outcome.roc.write.mode("errorifexists").parquet(os.path.join(output_dir, "roc_points"))
             outcome.confusion.write.mode("errorifexists").parquet(os.path.join(output_dir, "confusion"))
             summary.write.mode("errorifexists").parquet(os.path.join(output_dir, "summary"))
@@ -225,9 +231,25 @@ def compare_balancing_orders(spark: SparkSession, clean: DataFrame) -> DataFrame
                                        "test_accuracy double, test_auc double")
 
 
-def raw_model_on_clean(clean: DataFrame, settings: Settings = Settings(max_iter=1000, tol=1e-10)
+def raw_model_on_clean(result: CleanResult, settings: Settings = Settings(max_iter=1000, tol=1e-10)
                        ) -> tuple[VariantModel, CodeBook, DataFrame]:
-    """The raw variant fitted on all cleaned rows, with its code book and the coded rows."""
-    book = fit_codes(clean, schema.CATEGORICAL_FEATURES)
-    data = label_and_codes(clean, book)
-    return fit_variant(data, recipe("raw"), settings), book, data
+    """The raw variant fitted on all cleaned rows, with its code book and the coded rows.  It is fitted once
+    for a cleaned table and loaded from then on."""
+    spark = result.cleaned.sparkSession
+
+    def fit() -> tuple[VariantModel, CodeBook]:
+        book = fit_codes(result.cleaned, schema.CATEGORICAL_FEATURES)
+        return fit_variant(label_and_codes(result.cleaned, book), recipe("raw"), settings), book
+
+    model, book = kept_variant(spark, place(spark, "raw-model", result.path, settings), fit)
+    return model, book, label_and_codes(result.cleaned, book)
+
+
+def finished_study(spark: SparkSession, result: CleanResult) -> str:
+    """The folder with everything that ``run_study`` writes for a cleaned table; the study runs once for it."""
+    where = place(spark, "study", result.path)
+    path = finished(spark, where, "summary")
+    if path is None:
+        path = new_run(where)
+        run_study(spark, result.cleaned, output_dir=path)
+    return path
