@@ -200,6 +200,14 @@ def coefficient_stability_by_fold(spark: SparkSession, folder: str) -> DataFrame
     return comparisons.coefficient_stability(spark, train, TIGHT)
 
 
+def score_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned record scored by models of each variant that were fitted without its fold."""
+    coded, _ = _coded_clean(spark, folder)
+    rows = sampling.assign_folds(coded, 3, study.SEED, [schema.KEY]).select(schema.KEY, "fold", *study.model_columns())
+    found = comparisons.out_of_fold_scores(materialise(rows, "coded"), [schema.KEY, "fold", study.LABEL_COL], TIGHT)
+    return found.withColumnRenamed(study.LABEL_COL, "label")
+
+
 def compare_tree_models(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression, random forest and boosted trees on the same split; coefficients and feature
     importances land in a run folder."""

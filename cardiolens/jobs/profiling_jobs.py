@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardiolens import schema
 from cardiolens.jobs.common import cleaning, survey
+from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import cleaning as clean_ops
 from cardiolens.operators import profiling as ops
 from cardiolens.plans.eda import eda_report
@@ -124,3 +125,17 @@ def survey_eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """The exploratory profile: class balance before and after oversampling, correlations,
     histograms with densities and box plots, as one long table."""
     return eda_report(cleaning(spark, folder))
+
+
+def adjusted_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each answer goes with a past heart attack once age and sex are accounted for."""
+    strata = ["age_category", "sex"]
+    columns = [c for c in schema.CATEGORICAL_FEATURES if c not in strata]
+    return ops.adjusted_odds(cleaning(spark, folder).cleaned, columns, strata, schema.LABEL, schema.POSITIVE_LABEL)
+
+
+def compare_intake_with_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Which answers of new intake records differ from the survey that the models were trained on."""
+    records = survey(spark, folder).dropDuplicates([schema.KEY])
+    found = ops.compare_distributions(records, parsed_intake(spark, folder), schema.ANSWER_FIELDS)
+    return found.withColumnsRenamed({"old_missing_share": "survey_missing_share", "new_missing_share": "intake_missing_share"})

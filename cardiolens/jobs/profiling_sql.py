@@ -159,3 +159,22 @@ PREVALENCE_BY_STATE_SQL = (
     "j.target_interviews, coalesce(respondents, 0) / j.target_interviews AS coverage "
     "FROM jurisdictions j LEFT JOIN s ON s.state = j.state"
 )
+
+_ANSWERS = [c for c in schema.CATEGORICAL_FEATURES if c not in ("age_category", "sex")]
+
+ADJUSTED_ODDS_RATIOS_SQL = f"""
+WITH {CLEAN_SURVEY_CTES},
+l AS (SELECT column_name, value, age_category, sex, had_heart_attack = 'Yes' AS y FROM (
+      UNPIVOT s5 ON {", ".join(_ANSWERS)} INTO NAME column_name VALUE value)),
+v AS (SELECT DISTINCT column_name, value FROM l),
+k AS (SELECT v.column_name, v.value, age_category, sex, count(*) AS n,
+      count(*) FILTER (WHERE l.value = v.value AND y) AS a, count(*) FILTER (WHERE l.value = v.value AND NOT y) AS b,
+      count(*) FILTER (WHERE l.value <> v.value AND y) AS c, count(*) FILTER (WHERE l.value <> v.value AND NOT y) AS d
+      FROM v JOIN l USING (column_name) GROUP BY ALL),
+t AS (SELECT column_name, value, sum(a) AS a, sum(b) AS b, sum(c) AS c, sum(d) AS d, sum(a * d / n) AS r, sum(b * c / n) AS s,
+      sum((a + d) / n * (a * d / n)) AS pr, sum((a + d) / n * (b * c / n) + (b + c) / n * (a * d / n)) AS m,
+      sum((b + c) / n * (b * c / n)) AS qs FROM k GROUP BY ALL),
+z AS (SELECT *, CASE WHEN s > 0 THEN r / s END AS ratio,
+      CASE WHEN r > 0 AND s > 0 THEN 1.96 * sqrt(pr / (2 * r * r) + m / (2 * r * s) + qs / (2 * s * s)) END AS e FROM t)
+SELECT column_name, value, a + b AS exposed, a AS exposed_cases, CASE WHEN b * c > 0 THEN a * d / (b * c) END AS crude_ratio,
+       ratio AS adjusted_ratio, ratio * exp(-e) AS low, ratio * exp(e) AS high FROM z"""

@@ -80,3 +80,20 @@ def choose_alert_threshold(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored(spark, folder).where(~F.isnan("score"))
     thresholds = metrics.best_thresholds(scored.where(F.col("split") == "train"), ["variant"])
     return metrics.alert_quality(scored.where(F.col("split") == "test"), thresholds, "variant")
+
+
+def model_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC and mean score against the observed heart-attack share per variant, split and interview month."""
+    month = F.trunc("interview_date", "month").alias("interview_month")
+    months = survey(spark, folder).select(schema.KEY, month).dropDuplicates([schema.KEY])
+    rows = _scored(spark, folder).where(~F.isnan("score")).join(months, schema.KEY)
+    groups = [*GROUPS, "interview_month"]
+    shares = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("row_count"), F.avg("score").alias("mean_score"),
+                                       F.avg((F.col("label") == 1.0).cast("double")).alias("observed_share"))
+    return shares.join(metrics.roc_auc(rows, groups), groups).select(*groups, "row_count", "auc", "mean_score", "observed_share")
+
+
+def compare_variant_aucs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of variants, whether one ranks risk better than the other or only by chance."""
+    rows = _scored(spark, folder).where(~F.isnan("score")).select("split", "variant", schema.KEY, "label", "score").distinct()
+    return metrics.compare_aucs(rows, ["split"], "variant", schema.KEY)

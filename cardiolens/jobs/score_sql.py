@@ -79,3 +79,33 @@ _TEST_WITH_STATE = (
 )
 
 AUC_BY_STATE_SQL = f"WITH {_auc_ctes('variant, state', _TEST_WITH_STATE, 'a')} SELECT * FROM a"
+
+_WITH_MONTH = (
+    f"(SELECT s.*, m.interview_month FROM {_SCORED} s JOIN (SELECT DISTINCT response_id, "
+    "date_trunc('month', interview_date)::DATE AS interview_month FROM survey_responses) m USING (response_id) WHERE NOT isnan(s.score))"
+)
+
+MODEL_DRIFT_BY_MONTH_SQL = (
+    f"WITH {_auc_ctes('variant, split, interview_month', _WITH_MONTH, 'a')} "
+    "SELECT variant, split, interview_month, m.row_count, a.auc, m.mean_score, m.observed_share FROM a JOIN ("
+    "SELECT variant, split, interview_month, count(*) AS row_count, avg(score) AS mean_score, "
+    f"avg((label = 1.0)::INT) AS observed_share FROM {_WITH_MONTH} GROUP BY 1, 2, 3) m USING (variant, split, interview_month)"
+)
+
+# Every positive is compared with every negative of a pair of variants.
+COMPARE_VARIANT_AUCS_SQL = f"""
+WITH r AS (SELECT DISTINCT split, variant, response_id, label, score FROM {_SCORED} WHERE NOT isnan(score)),
+p AS (SELECT a.split, a.variant AS va, b.variant AS vb, a.response_id, a.label, a.score AS sa, b.score AS sb
+      FROM r a JOIN r b ON a.split = b.split AND a.response_id = b.response_id AND a.variant < b.variant),
+g AS (SELECT split, va, vb, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label <> 1) AS negatives FROM p GROUP BY ALL),
+w AS (SELECT x.split, x.va, x.vb, x.response_id AS i, y.response_id AS j,
+      CASE WHEN x.sa > y.sa THEN 1.0 WHEN x.sa = y.sa THEN 0.5 ELSE 0.0 END AS a,
+      CASE WHEN x.sb > y.sb THEN 1.0 WHEN x.sb = y.sb THEN 0.5 ELSE 0.0 END AS b
+      FROM p x JOIN p y ON x.split = y.split AND x.va = y.va AND x.vb = y.vb AND x.label = 1 AND y.label <> 1),
+u AS (SELECT split, va, vb, i, avg(a) AS a, avg(b) AS b FROM w GROUP BY ALL),
+v AS (SELECT split, va, vb, j, avg(a) AS a, avg(b) AS b FROM w GROUP BY ALL),
+us AS (SELECT split, va, vb, avg(a) AS auc_a, avg(b) AS auc_b, var_samp(a - b) AS su FROM u GROUP BY ALL),
+vs AS (SELECT split, va, vb, var_samp(a - b) AS sv FROM v GROUP BY ALL),
+f AS (SELECT g.*, auc_a, auc_b, auc_a - auc_b AS difference, sqrt(su / positives + sv / negatives) AS standard_error
+      FROM g LEFT JOIN us USING (split, va, vb) LEFT JOIN vs USING (split, va, vb))
+SELECT *, CASE WHEN standard_error > 0 THEN difference / standard_error END AS z FROM f"""

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,9 @@ RecodeRules = Mapping[str, Mapping[str, str]] | DataFrame
 # Rules that become one CASE expression per column; a larger table is joined instead.
 INLINE_RULES = 1_000
 
+# Column of the written deduplicated rows: how many equal rows each stands for.
+COPIES = "__copies"
+
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep rows with no null in any column and no NaN in any floating column.
@@ -161,7 +164,7 @@ class CleanResult:
     cleaned: DataFrame
 
     def stage_counts(self) -> DataFrame:
-        """Row and column counts after each stage, as they were counted while the stages were written."""
+        """Row and column counts after each stage, as they were counted when the stages were written."""
         return self.cleaned.sparkSession.read.parquet(f"{self.path}/stages")
 
 
@@ -184,31 +187,29 @@ def clean_survey(
     where = where or shared_work_dir(spark, "cleaning")
     path = finished(spark, where, "stages")
     if path is None:
-        path = new_run(where)
-        _write_stages(df, drop_columns(recode_values(drop_incomplete(df), rules), drop), outlier_columns, relative_error, path)
-    return CleanResult(path, drop_incomplete(df), spark.read.parquet(f"{path}/deduplicated"), spark.read.parquet(f"{path}/cleaned"))
+        _write_stages(df, drop_columns(recode_values(drop_incomplete(df), rules), drop), outlier_columns, relative_error, new_run(where))
+        path = finished(spark, where, "stages")
+    deduplicated = spark.read.parquet(f"{path}/deduplicated").drop(COPIES)
+    return CleanResult(path, drop_incomplete(df), deduplicated, spark.read.parquet(f"{path}/cleaned"))
 
 
 def _write_stages(df: DataFrame, complete: DataFrame, outlier_columns: Sequence[str] | None, relative_error: float,
                   path: str) -> None:
-    """Write the later stages of the cleaning and count every stage on the way.
+    """Write the later stages of the cleaning and count every stage.
 
-    Rows are observed where they are written, after the last shuffle, so a task that runs twice counts once.
-    How many rows were complete is the sum of the copies that the deduplication merges.
+    Parquet files know their row counts, and the deduplication notes how many complete rows it merged into
+    each, so no stage is computed again to be counted.
     """
     spark = df.sparkSession
-    merged, kept = Observation(), Observation()
-    counted = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    counted = counted.observe(merged, F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("complete"))
-    counted.drop("__copies").write.parquet(f"{path}/deduplicated")
-    deduplicated = spark.read.parquet(f"{path}/deduplicated")
+    complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias(COPIES)).write.parquet(f"{path}/deduplicated")
+    merged = spark.read.parquet(f"{path}/deduplicated")
+    deduplicated = merged.drop(COPIES)
     if outlier_columns is None:
         outlier_columns = numeric_feature_columns(deduplicated, exclude=[schema.KEY, schema.LABEL])
-    cleaned = remove_outliers(deduplicated, outlier_columns, relative_error)
-    cleaned.observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/cleaned")
+    remove_outliers(deduplicated, outlier_columns, relative_error).write.parquet(f"{path}/cleaned")
     width = len(deduplicated.columns)
-    rows = [(1, "read", df.count(), len(df.columns)), (2, "drop_nulls", merged.get["complete"] or 0, len(df.columns)),
-            (3, "recode_drop_dedupe", merged.get["rows"], width), (4, "outliers", kept.get["rows"], width)]
+    rows = [(1, "read", df.count(), len(df.columns)), (2, "drop_nulls", merged.agg(F.sum(COPIES)).first()[0] or 0, len(df.columns)),
+            (3, "recode_drop_dedupe", merged.count(), width), (4, "outliers", spark.read.parquet(f"{path}/cleaned").count(), width)]
     spark.createDataFrame(rows, "stage_no int, stage string, row_count bigint, column_count int").coalesce(1).write.parquet(f"{path}/stages")
 
 

@@ -165,3 +165,52 @@ def alert_quality(df: DataFrame, thresholds: DataFrame, group: str, label: str =
         F.try_divide(n["hits"].cast("double"), n["positives"]).alias("recall"),
         F.try_divide((n["flagged"] - n["hits"]).cast("double"), n["test_rows"] - n["positives"]).alias("false_alarm_rate"),
         F.try_divide(n["hits"].cast("double"), n["flagged"]).alias("precision"))
+
+
+def compare_aucs(df: DataFrame, groups: Sequence[str], variant: str, key: str, label: str = "label", score: str = "score"
+                 ) -> DataFrame:
+    """Whether two variants differ in AUC by more than chance, for every pair that scored the same keys.
+
+    The standard error of the difference is DeLong's: it follows from how each positive ranks among the
+    negatives, and each negative among the positives, by both variants.  Takes one row per key and variant.
+    Keys of equal label and scores are counted together, and ranks come from running sums over the
+    different scores, so no two rows are compared with each other.
+    """
+    side = F.struct(F.col(variant).alias("variant"), F.col(score).alias("score"))
+    pairs = df.groupBy(*groups, key, F.col(label).alias("label")).agg(F.array_sort(F.collect_list(side)).alias("by"))
+    pairs = pairs.select(*groups, "label", F.explode("by").alias("a"), "by").select("*", F.explode("by").alias("b"))
+    names = [F.col("a.variant").alias("variant_a"), F.col("b.variant").alias("variant_b")]
+    cells = materialise(pairs.where("a.variant < b.variant").groupBy(
+        *groups, *names, "label", F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b")).agg(
+        F.count(F.lit(1)).alias("n")), "score-pairs")
+
+    pair = [*groups, "variant_a", "variant_b"]
+    positive = F.col("label") == 1.0
+    either = cells.select(*pair, "n", "label", F.explode(F.array(
+        F.struct(F.lit("a").alias("side"), F.col("score_a").alias("score")),
+        F.struct(F.lit("b").alias("side"), F.col("score_b").alias("score")))).alias("s")).select(*pair, "n", "label", "s.*")
+    counts = either.groupBy(*pair, "side", "score").agg(F.sum(F.when(positive, F.col("n")).otherwise(0)).alias("pos"),
+                                                        F.sum(F.when(positive, 0).otherwise(F.col("n"))).alias("neg"))
+    ranked = materialise(running_sums(counts, [*pair, "side"], "score", ["pos", "neg"]).select(
+        *pair, "side", "score", F.try_divide(F.col("cum_neg") - F.col("neg") / 2, F.col("total_neg")).alias("u"),
+        F.try_divide(F.col("total_pos") - F.col("cum_pos") + F.col("pos") / 2, F.col("total_pos")).alias("v")), "score-ranks")
+    for x in ("a", "b"):
+        own = ranked.where(F.col("side") == x).select(*pair, F.col("score").alias(f"score_{x}"), F.col("u").alias(f"u_{x}"), F.col("v").alias(f"v_{x}"))
+        cells = cells.join(own, [*pair, f"score_{x}"])
+
+    def total(value: Column, which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n") * value))
+
+    def variance(value: Column, which: Column, count: Column) -> Column:
+        """Sample variance over the keys of one class; null for fewer than two."""
+        spread = total(value * value, which) - F.try_divide(total(value, which) * total(value, which), count)
+        return F.when(count > 1, F.greatest(spread, F.lit(0.0)) / F.greatest(count - 1, F.lit(1)))
+
+    p, q = (F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0)) for c in (positive, ~positive))
+    du, dv = F.col("u_a") - F.col("u_b"), F.col("v_a") - F.col("v_b")
+    error = F.sqrt(F.try_divide(variance(du, positive, p), p) + F.try_divide(variance(dv, ~positive, q), q))
+    found = cells.groupBy(*pair).agg(
+        p.cast("long").alias("positives"), q.cast("long").alias("negatives"), F.try_divide(total(F.col("u_a"), positive), p).alias("auc_a"),
+        F.try_divide(total(F.col("u_b"), positive), p).alias("auc_b"), F.try_divide(total(du, positive), p).alias("difference"),
+        error.alias("standard_error"))
+    return found.withColumn("z", F.try_divide("difference", "standard_error"))

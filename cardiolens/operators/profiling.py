@@ -10,7 +10,7 @@ is bounded by the number of columns, not by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardiolens.functions.ranking import exact_quantiles, value_counts
+from cardiolens.functions.ranking import exact_quantiles, running_sums, value_counts
 from cardiolens.functions.stats import finite, sketch_quantiles
+from cardiolens.sources.tables import materialise
 
 
 def _long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -358,3 +359,59 @@ def outcome_rate_by_groups(df: DataFrame, groups: Sequence[str], label: str, pos
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(is_yes).cast("long").alias("yes_count"))
             .withColumn("yes_rate", F.col("yes_count") / F.col("rows")))
 
+
+def adjusted_odds(df: DataFrame, columns: Sequence[str], strata: Sequence[str], label: str, positive: str) -> DataFrame:
+    """Odds ratio of the positive outcome for each value of each column against all other rows: crude, and
+    combined over the strata by Mantel and Haenszel's weights, with a 95% interval.
+
+    Ratios with denominator 0 are null.  Counts per stratum and value are all that later steps read.
+    """
+    case = (F.col(label) == F.lit(positive)).cast("long")
+    long = _long(df.select(*strata, *columns, F.coalesce(case, F.lit(0)).alias("__y")), columns, [*strata, "__y"])
+    cells = long.groupBy("column_name", *strata, "value").agg(F.sum("__y").alias("a"), F.sum(1 - F.col("__y")).alias("b"))
+    stratum = Window.partitionBy("column_name", *strata)
+    cells = cells.withColumns({"c": F.sum("a").over(stratum) - F.col("a"), "d": F.sum("b").over(stratum) - F.col("b")})
+    total = Window.partitionBy("column_name")
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    n = a + b + c + d
+    r, s, p, q = a * d / n, b * c / n, (a + d) / n, (b + c) / n
+    sums = {"r": r, "s": s, "pr": p * r, "mixed": p * s + q * r, "qs": q * s}
+    values = cells.groupBy("column_name", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), *[F.sum(x).alias(k) for k, x in sums.items()])
+    values = values.withColumns({"c": F.sum("a").over(total) - F.col("a"), "d": F.sum("b").over(total) - F.col("b")})
+    r, s = F.col("r"), F.col("s")
+    ratio = F.try_divide(r, s)
+    spread = 1.96 * F.sqrt(F.try_divide("pr", 2 * r * r) + F.try_divide("mixed", 2 * r * s) + F.try_divide("qs", 2 * s * s))
+    return values.where("value IS NOT NULL").select(
+        "column_name", "value", (F.col("a") + F.col("b")).alias("exposed"), F.col("a").alias("exposed_cases"),
+        F.try_divide(a * d, b * c).alias("crude_ratio"), ratio.alias("adjusted_ratio"),
+        (ratio * F.exp(-spread)).alias("low"), (ratio * F.exp(spread)).alias("high"))
+
+
+def compare_distributions(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's values in ``new`` differ from those in ``old``: (column_name, old_missing_share,
+    new_missing_share, distance).
+
+    Null, NaN and the text ``NA`` are missing.  The distance is 0 for equal and 1 for disjoint distributions of
+    the other values: half the sum of differences between shares for text, and the largest difference between
+    cumulative shares for numbers.
+    """
+    numeric = [f.name for f in old.schema.fields if f.name in columns and isinstance(f.dataType, T.NumericType)]
+    texts = [c for c in columns if c not in numeric]
+
+    def counts(names: list[str], value: Callable[[str], Column]) -> DataFrame:
+        sides = [_long(df.select(*[value(c).alias(c) for c in names]), names).withColumn("side", F.lit(i)) for i, df in enumerate((old, new))]
+        return sides[0].unionAll(sides[1]).groupBy("column_name", "value").agg(*[F.count_if(F.col("side") == i).alias(x) for i, x in enumerate("on")])
+
+    text = materialise(counts(texts, lambda c: F.nullif(F.col(c), F.lit("NA"))), "answers")
+    number = materialise(counts(numeric, lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))), "answers")
+    known = F.col("value").isNotNull()
+    totals = text.select("column_name", "o", "n", known.alias("known")).unionAll(number.select("column_name", "o", "n", known)).groupBy("column_name").agg(
+        *[F.sum(x).alias(f"all_{x}") for x in "on"], *[F.coalesce(F.sum(F.when(F.col("known"), F.col(x))), F.lit(0)).alias(f"known_{x}") for x in "on"])
+    gap = F.abs(F.try_divide("o", "known_o") - F.try_divide("n", "known_n"))
+    apart = text.where(known).join(totals, "column_name").groupBy("column_name").agg((F.sum(gap) / 2).alias("distance"))
+    gap = F.abs(F.try_divide("cum_o", "total_o") - F.try_divide("cum_n", "total_n"))
+    apart = apart.unionAll(running_sums(number.where(known), ["column_name"], "value", ["o", "n"]).groupBy("column_name").agg(F.max(gap)))
+    names = old.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    missing = [F.try_divide(F.col(f"all_{x}") - F.col(f"known_{x}"), F.col(f"all_{x}")).alias(name)
+               for x, name in (("o", "old_missing_share"), ("n", "new_missing_share"))]
+    return names.join(totals, "column_name", "left").join(apart, "column_name", "left").select("column_name", *missing, "distance")

@@ -250,6 +250,6 @@ def finished_study(spark: SparkSession, result: CleanResult) -> str:
     where = place(spark, "study", result.path)
     path = finished(spark, where, "summary")
     if path is None:
-        path = new_run(where)
-        run_study(spark, result.cleaned, output_dir=path)
+        run_study(spark, result.cleaned, output_dir=new_run(where))
+        path = finished(spark, where, "summary")
     return path

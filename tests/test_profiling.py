@@ -22,6 +22,7 @@ CASES = [
     (jobs.prevalence_by_age_sex, sql.PREVALENCE_BY_AGE_SEX_SQL),
     (jobs.numeric_label_correlation, sql.NUMERIC_LABEL_CORRELATION_SQL),
     (jobs.prevalence_by_state, sql.PREVALENCE_BY_STATE_SQL),
+    (jobs.adjusted_odds_ratios, sql.ADJUSTED_ODDS_RATIOS_SQL),
 ]
 
 

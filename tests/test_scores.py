@@ -15,6 +15,8 @@ CASES = [
     (jobs.roc_curve_thinned, sql.ROC_CURVE_THINNED_SQL),
     (jobs.evaluate_scored_variants, sql.EVALUATE_SCORED_VARIANTS_SQL),
     (jobs.auc_by_state, sql.AUC_BY_STATE_SQL),
+    (jobs.model_drift_by_month, sql.MODEL_DRIFT_BY_MONTH_SQL),
+    (jobs.compare_variant_aucs, sql.COMPARE_VARIANT_AUCS_SQL),
 ]
 
 
