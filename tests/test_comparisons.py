@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardiolens import schema
-from cardiolens.jobs import model_jobs, sampling_jobs
+from cardiolens.jobs import model_jobs, profiling_jobs, sampling_jobs
+from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import metrics
 
 SCORES = "variant string, label double, score double"
@@ -76,3 +77,29 @@ def test_headed_csv_is_read_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",".join(headers) + "\n" + ",".join(values.get(h, "") for h in headers) + "\n")
     row = read_headed_survey(spark, str(tmp_path)).first()
     assert (row.state, row.sex, row.sleep_hours, row.bmi, row.general_health) == (' a "b", c ', "NA", None, 27.5, None)
+
+
+def test_intake_answers_are_compared_with_the_survey(spark, odd):
+    fields = schema.ANSWER_FIELDS
+    survey = spark.read.parquet(f"{odd}/survey_responses.parquet").dropDuplicates(["response_id"]).select(*fields).toPandas()
+    intake = parsed_intake(spark, odd).select(*fields).toPandas()
+    rows = {r.column_name: r for r in profiling_jobs.compare_intake_with_survey(spark, odd).collect()}
+    assert set(rows) == set(fields) and len(rows) == 40
+    for c in fields:
+        sides = [df[c].mask(df[c] == "NA") for df in (survey, intake)]
+        missing = [float(x.isna().mean()) for x in sides]
+        assert [rows[c].survey_missing_share, rows[c].intake_missing_share] == pytest.approx(missing)
+        a, b = (x.dropna().value_counts(normalize=True).sort_index() for x in sides)
+        gap = a.sub(b, fill_value=0.0).sort_index()
+        want = gap.cumsum().abs().max() if c in schema.NUMERIC_FIELDS else gap.abs().sum() / 2
+        assert rows[c].distance == pytest.approx(float(want), abs=1e-9)
+
+
+def test_held_out_scores(spark, sf001):
+    found = model_jobs.score_out_of_fold(spark, sf001)
+    assert found.columns == ["variant", "response_id", "fold", "label", "probability"]
+    wide = found.groupBy("response_id", "fold", "label").pivot("variant").agg(F.first("probability")).toPandas()
+    assert len(wide) * 5 == found.count() and not wide.isna().any().any()
+    assert (wide["raw"] - wide["scaled"]).abs().max() < 2e-3
+    positive, negative = (wide.loc[wide.label == y, "raw"].mean() for y in (1.0, 0.0))
+    assert positive > 2 * negative and wide.fold.nunique() == 3
