@@ -34,10 +34,12 @@ DEPTH = 4
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search
     section summary table tbody td tfoot th thead tr ul""".split())
-# Elements without an end tag, and those whose content is never text of the page.
+# Elements without an end tag; those whose content is never text of the page; and those of them whose content
+# is not markup either, so that only their own end tag can end them.
 VOID = frozenset("hr br img input meta link base col embed source track wbr area param".split())
-HIDDEN = frozenset("""head script style title textarea noscript template svg math select option button iframe object
-    canvas audio video datalist""".split())
+HIDDEN = frozenset("""script style title textarea template svg select option button iframe object canvas audio video
+    datalist""".split())
+RAW = frozenset("script style title textarea".split())
 # Open elements that a new one of the same kind ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -55,6 +57,22 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+BLOCK_START = re.compile(rf"<(?:{'|'.join(sorted(BLOCKS))})[\s>/]", re.I)
+
+
+def hidden_end(source: str, name: str, at: int) -> int:
+    """Where the content of a hidden element stops that starts at ``at``.
+
+    That is its end tag. If that is missing, the rest of the page belongs to elements without markup, and others
+    stop at the next block of the page, so a forgotten end tag does not take the article with it.
+    """
+    found = re.compile(rf"<(/{'' if name in RAW else '?'}){name}[\s>/]", re.I).search(source, at)
+    if found and found.group(1):
+        return found.start()
+    block = None if name in RAW else BLOCK_START.search(source, at)
+    return block.start() if block else len(source)
+
+
 class Nodes(NamedTuple):
     """The block elements of some pages, parents before children, and their blocks of text."""
 
@@ -99,8 +117,7 @@ def read_pages(pages: list[str | None]) -> Nodes:
             name = name.lower()
             if name in HIDDEN:
                 if not closes and not attributes.endswith("/"):
-                    end = re.compile(rf"</{re.escape(name)}[\s>/]|<body[\s>]" if name == "head" else rf"</{re.escape(name)}[\s>/]", re.I).search(source, at)
-                    at = end.start() if end else len(source)
+                    at = hidden_end(source, name, at)
             elif name == "br":
                 pieces.append(" ")
             elif name == "a":

@@ -1,9 +1,10 @@
 """Best-fit packing of tokenised documents into sequences of bounded length.
 
 Pieces are dealt into groups of similar size. Each group is packed best fit decreasing, and a
-lower bound from dual feasible functions certifies its number of sequences. Groups above their
-bound give up the documents of their unfilled sequences; these are dealt into new groups and
-packed again, which also joins the one unfilled sequence that each certified group ends with.
+lower bound from dual feasible functions certifies its number of sequences. A group above its
+bound gives up the documents of its unfilled sequences, a certified group only those of its emptiest
+sequence. These are dealt into new groups and packed again, until all groups are certified or a turn
+saves no sequence.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from cardiolens.sources.tables import materialise
 CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 20_000
-EXCHANGES = 3
 BATCH_BYTES = 8 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -143,23 +143,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
         lengths = group["length"].to_numpy()
         bins, offset = best_fit_decreasing(lengths, capacity)
-        filled = np.bincount(bins, lengths)[bins] == capacity
-        above = int(bins.max()) + 1 - fewest_sequences(lengths, capacity)
-        return group.assign(bin=bins, offset=offset, filled=filled, above=above)
+        load = np.bincount(bins, lengths)
+        certified = len(load) == fewest_sequences(lengths, capacity)
+        stays = np.arange(len(load)) != load.argmin() if certified else load == capacity
+        return group.assign(bin=bins, offset=offset, stays=stays[bins])
 
-    done, rest = [], pieces
-    for turn in range(EXCHANGES + 1):
+    done, rest, turn, opened = [], pieces, 0, None
+    while True:
         groups = max(1, -(-rest.count() // group_pieces))
         dealt = rest.withColumn("packed_in", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)).cast("int"))
         packed = materialise(dealt.groupBy("packed_in").applyInPandas(
-            pack_group, f"{schema}, packed_in int, bin long, offset long, filled boolean, above long"), "packed")
-        last = groups == 1 or turn == EXCHANGES
-        numbered = packed.withColumn("sequence_id", (F.lit(turn).cast("long") * (1 << 56))
-                                     + F.col("packed_in").cast("long") * (1 << 32) + F.col("bin"))
-        done.append((numbered if last else numbered.filter("filled")).select(*pieces.columns, "sequence_id", "offset"))
+            pack_group, f"{schema}, packed_in int, bin long, offset long, stays boolean"), "packed")
+        # What a turn takes over was packed in ``opened`` sequences before; without a gain the exchange ends.
+        sequences = packed.select("packed_in", "bin", "stays").distinct().groupBy("stays").count().collect()
+        counts = {r["stays"]: r["count"] for r in sequences}
+        last = groups == 1 or opened is not None and sum(counts.values()) >= opened
+        numbered = packed.withColumn("sequence_id", (F.lit(turn).cast("long") * (1 << 50))
+                                     + F.col("packed_in").cast("long") * (1 << 24) + F.col("bin"))
+        done.append((numbered if last else numbered.filter("stays")).select(*pieces.columns, "sequence_id", "offset"))
         if last:
             break
-        rest = packed.filter("NOT filled").select(*pieces.columns)
+        turn, opened = turn + 1, counts.get(False, 0)
+        rest = packed.filter("NOT stays").select(*pieces.columns)
     out = done[0]
     for more in done[1:]:
         out = out.unionAll(more)

@@ -37,3 +37,14 @@ def test_whole_run(spark, tmp_path):
     corpus(spark, tmp_path)
     packed = run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} >= set(range(80)) and all(r.offset + r.length <= 2048 for r in packed)
+
+
+def test_repeated_rows_and_missing_labels(spark):
+    """Made-up rows: a document delivered twice, and a corpus without any language label."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(prose(rng, 30)), None) for i in range(6)]
+    docs = spark.createDataFrame(rows + rows[:2] + [(9, "12 !", None), (None, rows[0][1] + " x y z", None)], "doc_id long, text string, lang string")
+    stages = dict(STAGES)
+    known = stages["language"](spark, docs, "")
+    assert sorted(r.doc_id for r in known.collect() if r.doc_id is not None) == [0, 0, 1, 1, 2, 3, 4, 5]
+    assert sorted(r.doc_id for r in stages["near_duplicates"](spark, known, "").collect() if r.doc_id is not None) == list(range(6))

@@ -64,3 +64,16 @@ def test_odd_pages(spark, judge):
 def test_nothing_to_learn_from(spark):
     plain = fit_judge(spark.createDataFrame([], SCHEMA))
     assert texts(spark, plain, ["<nav>menu</nav><article><p>Text.</p></article>"]) == ["Text."]
+
+
+def test_forgotten_end_tags_do_not_take_the_article_along(spark, judge):
+    """Made-up pages that lack end tags of parts that are never shown."""
+    rng = random.Random(8)
+    wanted = [sentences(rng, 4) for _ in range(4)]
+    plain = page(rng, wanted)
+    broken = [plain.replace("</head><body>", ""), plain.replace("<article>", "<button>press<article>"),
+              plain.replace("<article>", "<article><select><option>one<option>two"), plain.replace("<article>", "<article><svg><button>x"),
+              plain.replace("<article>", "<article><button><div>press</div></button>")]
+    assert texts(spark, judge, broken) == ["\n".join(wanted)] * len(broken)
+    assert "x = y" in texts(spark, judge, [plain.replace("<article><p>", "<article><p><math>x = y</math> ")])[0]
+    assert texts(spark, judge, ["<article><p>" + wanted[0] + "</p><script>var a = '<p>no</p>'"]) == [wanted[0]]

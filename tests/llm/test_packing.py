@@ -61,3 +61,17 @@ def test_bound_never_exceeds_what_packing_needs_and_sees_more_than_the_sum():
         assert fewest_sequences(lengths, 100) <= best_fit_decreasing(lengths, 100)[0].max() + 1
     assert fewest_sequences(np.full(9, 51), 100) == 9
     assert fewest_sequences(np.full(9, 34), 100) == 5
+
+
+def test_groups_above_their_bound_exchange_until_it_no_longer_helps(spark):
+    """Made-up lengths that fill sequences only in pairs: each small group misses some partners."""
+    rng = random.Random(6)
+    lengths = [n for _ in range(300) for a in [rng.randint(10, 50)] for n in (a, 100 - a)]
+    rows = [(i, 0, n) for i, n in enumerate(lengths)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, piece int, length long"), capacity=100, group_pieces=60).collect()
+    load = {}
+    for r in packed:
+        load[r.sequence_id] = load.get(r.sequence_id, 0) + r.length
+    assert sorted((r.doc_id, r.length) for r in packed) == [(i, n) for i, _, n in rows] and max(load.values()) <= 100
+    alone = sum(best_fit_decreasing(np.sort(lengths[i:i + 60])[::-1], 100)[0].max() + 1 for i in range(0, 600, 60))
+    assert 300 <= len(load) < alone
