@@ -29,15 +29,25 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that belong to none of the languages that the documents' labels name."""
-    judged = language.identify(_packed(docs), language.fit_identifier(docs), carry=["text", "rest"])
+    """Drop texts that belong to none of the languages that the documents' labels name.  Without any label
+    there is nothing to tell languages by, and only texts without a letter go."""
+    identifier = language.fit_identifier(docs)
+    if identifier is None:
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
+    judged = language.identify(_packed(docs), identifier, carry=["text", "rest"])
     return _unpacked(judged.filter("NOT rejected"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest doc_id in each group of near copies, and all others outside groups."""
+    """Keep the document of smallest doc_id in each group of near copies, and all others outside groups.  Of
+    rows that repeat a doc_id, one stays."""
     copies = minhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
