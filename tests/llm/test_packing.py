@@ -67,6 +67,7 @@ def test_groups_above_their_bound_exchange_until_it_no_longer_helps(spark):
     """Made-up lengths that fill sequences only in pairs: each small group misses some partners."""
     rng = random.Random(6)
     lengths = [n for _ in range(300) for a in [rng.randint(10, 50)] for n in (a, 100 - a)]
+    rng.shuffle(lengths)
     rows = [(i, 0, n) for i, n in enumerate(lengths)]
     packed = pack(spark.createDataFrame(rows, "doc_id long, piece int, length long"), capacity=100, group_pieces=60).collect()
     load = {}
