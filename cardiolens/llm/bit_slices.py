@@ -7,6 +7,10 @@ are then read off from the most significant bit of the score downward.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,8 +18,7 @@ from pyspark.sql import functions as F
 
 TOP = 5
 SCALE = 256
-ROW_BLOCK = 32_768
-QUERY_BLOCK = 2_048
+ROW_BLOCK = 8_192
 
 
 class BitSlices:
@@ -85,22 +88,41 @@ def _places(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
-def _search_cell(table: pa.Table, k: int, scale: int) -> pa.Table:
-    """The best rows of one block for each query of one block."""
-    table = table.sort_by("vec_id").combine_chunks()
-    ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy()
-    flat = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    vectors = np.floor(flat * scale).astype(np.int64).reshape(len(ids), -1)
-    rows, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    if len(rows):
-        index, row_ids = BitSlices(vectors[rows]), ids[rows]
-        for q in queries:
-            same = np.arange(*np.searchsorted(row_ids, [ids[q], ids[q] + 1]))
-            best, score = index.top(vectors[q], k, same)
-            found.append((np.full(len(best), ids[q]), row_ids[best], score))
-    query, row, score = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"query_id": query, "vec_id": row, "score": score})
+def _quantised(part: pa.RecordBatch, scale: int) -> np.ndarray:
+    flat = part["embedding"].flatten().to_numpy().astype(np.float64)
+    return np.floor(flat * scale).astype(np.int64).reshape(len(part), -1)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut sorted batches where the number of components changes, or rows end and queries begin."""
+    for batch in batches:
+        dims, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("dims", "asks"))
+        edge = np.flatnonzero((np.diff(dims) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+        for begin, end in zip([0, *edge], [*edge, len(batch)]):
+            if end > begin:
+                yield (int(dims[begin]), bool(asks[begin])), batch.slice(begin, end - begin)
+
+
+def _search_block(batches: Iterator[pa.RecordBatch], k: int, scale: int) -> Iterator[pa.RecordBatch]:
+    """The best rows of one block for every query.
+
+    For each number of components the rows come first, sorted by vec_id, and are indexed once. The queries
+    then pass by, a batch at a time.
+    """
+    ids, index, indexed = np.zeros(0, np.int64), None, None
+    for (dims, asks), parts in groupby(_stretches(batches), itemgetter(0)):
+        if not asks:
+            held = [(part["vec_id"].to_numpy(), _quantised(part, scale)) for _, part in parts]
+            ids, vectors = (np.concatenate(x) for x in zip(*held))
+            index, indexed = BitSlices(vectors), dims
+        elif dims == indexed:
+            for _, part in parts:
+                found = []
+                for query, vector in zip(part["vec_id"].to_numpy(), _quantised(part, scale)):
+                    best, score = index.top(vector, k, np.arange(*np.searchsorted(ids, [query, query + 1])))
+                    found.append((np.full(len(best), query), ids[best], score))
+                query, row, score = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_pydict({"query_id": query, "vec_id": row, "score": score})
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP, scale: int = SCALE) -> DataFrame:
@@ -112,23 +134,20 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP, sca
     and vectors that are null, empty or hold a null or non-finite component, take no part; vectors are
     compared with those of their own length. A repeated row counts each time, a repeated query once.
 
-    Every block of queries meets every block of rows in one task; only each block's best rows go on.
+    Each row goes to one block, whose task builds the bitmaps once and keeps nothing else. Queries stream
+    past every block, and only each block's best rows go on.
     """
     whole = "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
-    rows, asked = (df.select("vec_id", "embedding").filter(whole) for df in (vectors, queries))
-    asked = asked.dropDuplicates(["vec_id"])
-    row_blocks, query_blocks = 1 + rows.count() // ROW_BLOCK, 1 + asked.count() // QUERY_BLOCK
-
-    def dealt(df: DataFrame, asks: bool, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (df.withColumn("asks", F.lit(asks)).withColumn("dims", F.size("embedding"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))))
+    rows, asked = (df.select("vec_id", "embedding", F.size("embedding").alias("dims")).filter(whole) for df in (vectors, queries))
+    blocks = 1 + rows.count() // ROW_BLOCK
 
-    def search(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, k, scale)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_block(batches, k, scale)
 
-    cells = dealt(rows, False, "row_block", row_blocks, "query_block", query_blocks).unionByName(
-        dealt(asked, True, "query_block", query_blocks, "row_block", row_blocks))
-    best = cells.groupBy("dims", "row_block", "query_block").applyInArrow(search, "query_id long, vec_id long, score long")
+    indexed = rows.select("*", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    asking = asked.dropDuplicates(["vec_id"]).select(
+        "*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    best = (indexed.unionByName(asking).repartitionById(blocks, "block").sortWithinPartitions("dims", "asks", "vec_id")
+            .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,8 @@
 import math
 import random
 
+import pyarrow as pa
+
 from cardiolens.llm import bit_slices
 from cardiolens.llm.bit_slices import top_inner_products
 
@@ -38,9 +40,26 @@ def test_results_match_brute_force(spark):
 
 def test_blocks_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(bit_slices, "ROW_BLOCK", 70)
-    monkeypatch.setattr(bit_slices, "QUERY_BLOCK", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows, asked = vectors(1), [0, 3, 50, 100, 150, 200, 250, 301]
-    assert search(spark, rows, asked) == best_by_hand(spark, rows, asked)
+    try:
+        assert search(spark, rows, asked) == best_by_hand(spark, rows, asked)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_each_vector_is_indexed_once(monkeypatch):
+    built = []
+
+    class Counted(bit_slices.BitSlices):
+        def __init__(self, rows):
+            built.append(len(rows))
+            super().__init__(rows)
+
+    monkeypatch.setattr(bit_slices, "BitSlices", Counted)
+    table = pa.table({"vec_id": [1, 2, 3, *range(50)], "embedding": [[0.5, 1.0]] * 53, "dims": [2] * 53, "asks": [False] * 3 + [True] * 50})
+    found = list(bit_slices._search_block(iter(table.to_batches(max_chunksize=2)), 1, 256))
+    assert built == [3] and sum(map(len, found)) == 50
 
 
 def test_few_or_no_rows(spark):
