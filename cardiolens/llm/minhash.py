@@ -5,7 +5,9 @@
 2. Documents with the same set are one class from here on, so copies never meet as pairs.
 3. Classes that share a band are compared by counting equal bit pairs. What is similar enough, with
    a margin for the estimate's error, is joined into groups that hold every possible link.
-4. Each group counts the shingles its members share and keeps the links that reach the threshold.
+4. Each group counts the shingles its members share and keeps the links that reach the threshold. Members
+   of a large group first meet a few of it, which joins near copies. Those that stay outside the group's
+   largest component then meet all others, so no link is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.components import connected, deal
+from cardiolens.llm.components import connected, deal, meet, outside_largest
 from cardiolens.llm.scan import LOWER, distinct_pairs, mix, randoms, ranges, rolling_hash, slices, text_bytes, words
 from cardiolens.sources.tables import materialise
 
@@ -29,6 +31,8 @@ BITS = 2
 #: Standard errors that an estimate may fall short of the threshold before a pair is given up.
 MARGIN = 4.5
 BLOCK = 1_000
+#: Blocks are this many times as large as the set of members that all others of a large group meet first.
+GUESTS = 10
 BUCKET_BLOCK = 20_000
 PART_ROWS = 200_000
 PART_TEXTS = 1_000
@@ -213,10 +217,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                    1 + signed.count() * BANDS // PART_ROWS)
     possible = connected(buckets.select("doc_id", "bits", "cell", "part").groupBy("part").applyInArrow(candidates, "a long, b long"))
     possible = materialise(possible, "groups")
-    cells = deal(possible.withColumnRenamed("component", "together"), "together", "id", BLOCK,
-                 1 + possible.count() // PART_TEXTS)
-    texts = cells.select(F.col("id").alias("doc_id"), "cell", "part").join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
-    links = texts.groupBy("part").applyInArrow(confirmed, "a long, b long")
-    found = connected(links).withColumnRenamed("id", "head")
+    possible = possible.withColumnRenamed("component", "together")
+    parts = 1 + possible.count() // PART_TEXTS
+
+    def links(members: DataFrame, guests: DataFrame) -> DataFrame:
+        texts = meet(members, guests, BLOCK, parts).withColumnRenamed("id", "doc_id").join(
+            docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
+        return texts.groupBy("part").applyInArrow(confirmed, "a long, b long")
+
+    large = possible.join(possible.groupBy("together").count().filter(F.col("count") > BLOCK), "together")
+    one_in = F.ceil(F.col("count") * GUESTS / BLOCK)
+    found = connected(links(possible, large.filter(F.pmod(F.xxhash64("id", F.lit(2)), one_in) == 0)))
+    apart = materialise(outside_largest(large.select("id", "together"), found), "apart")
+    if not apart.isEmpty():
+        unsettled = possible.join(apart.select("together").distinct(), "together", "left_semi")
+        found = connected(found.select(F.col("component").alias("a"), F.col("id").alias("b")).unionAll(links(unsettled, apart)))
+    found = found.withColumnRenamed("id", "head")
     return member.join(found, "head", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("component_id"))

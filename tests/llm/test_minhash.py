@@ -1,6 +1,8 @@
 import re
+from collections import Counter
 
 from cardiolens.llm import minhash
+from cardiolens.llm.components import meet
 from cardiolens.llm.minhash import near_duplicates
 from tests.llm.made_texts import odd_corpus
 
@@ -55,6 +57,26 @@ def test_no_task_holds_a_whole_large_group(spark, monkeypatch):
     assert found == {i: (147, 0) for i in range(400)}
 
 
+def test_members_travel_once_and_meet_every_guest(spark):
+    members = spark.range(1000).selectExpr("id", "id % 2 * 7 AS together").unionAll(spark.range(1000, 1005).selectExpr("id", "9L"))
+    guests = members.filter("id IN (3, 5, 8)")
+    cells, times = {}, Counter()
+    for r in meet(members, guests, 50, 4).collect():
+        cells.setdefault(r.cell, set()).add(r.id)
+        times[r.id] += 1
+    assert {i for i, n in times.items() if n > 1} == {3, 5, 8} and len(times) == 1005
+    assert max(map(len, cells.values())) < 100 and {*range(1000, 1005)} in cells.values()
+    assert all(any({i, g} <= c for c in cells.values()) for g in (3, 5) for i in range(1, 1000, 2))
+
+
+def test_chains_across_blocks_of_a_large_group_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 6)
+    words = [f"w{i}" for i in range(400)]
+    chains = [[c * 1000 + i, " ".join(words[3 * i:3 * i + 60] + [f"c{c}"] * 5)] for c in range(2) for i in range(60)]
+    rows = [(doc * 7919 % 5003, text) for doc, text in chains]
+    assert groups(spark, rows) == groups_by_hand(rows)
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     rows = [(None, "a b c d e f", 1), (7, "a b c d e f", 2), (7, "a b c d e f", 2), (9, "A b c d e f", 3), (8, None, 4)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, head int")).collect()
