@@ -220,6 +220,11 @@ def compare_missing_answer_handling(spark: SparkSession, folder: str) -> DataFra
     return comparisons.missing_answers(spark, survey(spark, folder), recode_rules(spark, folder))
 
 
+def compare_oversampling_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Test metrics of the raw model trained without balancing, on repeated and on synthetic minority records."""
+    return comparisons.oversampling_methods(spark, _clean(spark, folder), TIGHT)
+
+
 def _intake_recoded(spark: SparkSession, folder: str) -> DataFrame:
     return recode_values(parsed_intake(spark, folder), recode_rules(spark, folder))
 
