@@ -133,10 +133,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     """Assign every piece a sequence_id and an offset, in as few sequences as it can.
 
     Takes rows with doc_id, piece and ``length`` from 1 to ``capacity`` and returns them with
-    sequence_id and offset; sequences are gapless from 0. Other columns stay as they are. No rows
-    give no sequences.
+    sequence_id and offset; sequences are gapless from 0. Other columns stay as they are, whatever their
+    names, but a sequence_id or offset that the rows already have is replaced. No rows give no sequences.
     """
-    pieces = materialise(pieces, "pieces")
+    names = {c: c if c in ("doc_id", "piece", "length") else f"other_{i}" for i, c in enumerate(pieces.columns)
+             if c not in ("sequence_id", "offset")}
+    pieces = materialise(pieces.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]), "pieces")
     schema = pieces.schema.simpleString()[7:-1].replace(":", " ")
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
@@ -168,4 +170,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     out = done[0]
     for more in done[1:]:
         out = out.unionAll(more)
-    return out
+    return out.select(*[F.col(name).alias(c) for c, name in names.items()], "sequence_id", "offset")

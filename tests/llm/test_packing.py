@@ -76,3 +76,11 @@ def test_groups_above_their_bound_exchange_until_it_no_longer_helps(spark):
     assert sorted((r.doc_id, r.length) for r in packed) == [(i, n) for i, _, n in rows] and max(load.values()) <= 100
     alone = sum(best_fit_decreasing(np.sort(lengths[i:i + 60])[::-1], 100)[0].max() + 1 for i in range(0, 600, 60))
     assert 300 <= len(load) < alone
+
+
+def test_columns_named_like_those_of_the_work(spark):
+    names = ["bin", "stays", "packed_in", "other_0", "with.dot", "offset", "sequence_id"]
+    rows = spark.createDataFrame([(i, 0, 40, *["x"] * 7) for i in range(4)], f"doc_id long, piece int, length long, {', '.join(f'`{c}` string' for c in names)}")
+    packed = pack(rows, capacity=100)
+    assert packed.columns == ["doc_id", "piece", "length", *names[:5], "sequence_id", "offset"]
+    assert sorted(r.offset for r in packed.collect()) == [0, 0, 40, 40] and all(r["bin"] == "x" for r in packed.collect())
