@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardiolens.functions.copies import count_copies
+
 _TWO_53 = 9007199254740992
 
 
@@ -54,9 +56,9 @@ def number_copies(df: DataFrame, copy_col: str = "copy_no") -> DataFrame:
     """Give each of a set of identical rows its own number 1..m.
 
     Identical rows cannot be told apart by their content, so draws keyed on content alone
-    would be shared by copies.  Identical rows are counted (map-side combined, so a hot set
-    of copies collapses before the shuffle) and re-expanded with their occurrence number.
+    would be shared by copies.  Identical rows are counted and re-expanded with their occurrence
+    number.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
+    counted = count_copies(df, "__m")
     return counted.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__m"))).alias(copy_col))

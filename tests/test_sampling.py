@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cardiolens.functions.random import number_copies
 from cardiolens.jobs import sampling_jobs as jobs
 from cardiolens.jobs.cleaning_jobs import clean_survey
 from cardiolens.operators import sampling
@@ -107,3 +108,11 @@ def test_positions_independent_of_partitioning(spark, seed):
     a = sampling.random_positions(df, seed, ["k"])
     b = sampling.random_positions(df.repartition(7), seed, ["k"])
     assert a.exceptAll(b).count() == 0
+
+
+def test_numbering_moves_only_copies(spark):
+    rows = spark.range(0, 60, 1, 3)  # partition p holds 20 p to 20 p + 19
+    stayed = F.spark_partition_id() == F.floor(F.col("id") / 20)
+    assert number_copies(rows, "c").select("c", stayed.alias("stayed")).where("stayed AND c = 1").count() == 60
+    thrice = number_copies(rows.unionAll(rows.where("id = 7")).unionAll(rows.where("id = 7")), "c").where("id = 7")
+    assert sorted(r.c for r in thrice.collect()) == [1, 2, 3]
