@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.functions.random import number_copies, poisson_count, uniform
-from cardiolens.functions.ranking import running_sums
 from cardiolens.operators.profiling import imbalance
 
 SPLIT_SALT = "split"
@@ -22,6 +21,9 @@ FOLD_SALT = "fold"
 SAMPLE_SALT = "sample"
 SHUFFLE_SALT = "shuffle"
 
+# Equal parts of [0, 1) that a permutation is made of; a task orders some of them.
+STRETCHES = 4096
+
 
 def _keyed(df: DataFrame, key_cols: Sequence[str] | None, occurrence: str) -> tuple[DataFrame, list[Column]]:
     """The frame and hash inputs that tell every row apart.
@@ -110,6 +112,12 @@ def random_positions(df: DataFrame, seed: int, key_cols: Sequence[str] | None =
                      position_col: str = "position") -> DataFrame:
     """Add ``position``: a random permutation of 1..n, the order of each row's own random number."""
     keyed, hash_inputs = _keyed(df, key_cols, "__occ")
-    work = keyed.withColumn("__u", uniform(seed, SHUFFLE_SALT, *hash_inputs)).withColumn("__unit", F.lit(1))
-    ranked = running_sums(work, [], "__u", ["__unit"])
-    return ranked.withColumn(position_col, F.col("cum___unit").cast("long")).select(*df.columns, position_col)
+    u = uniform(seed, SHUFFLE_SALT, *hash_inputs)
+    work = keyed.withColumn("__u", u).withColumn("__stretch", F.floor(u * STRETCHES))
+    # The stretches before a row's own are counted first, so each row travels once.
+    sizes = work.groupBy("__stretch").agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__stretch", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__stretch", "__before").orderBy("__u"))
+    placed = work.join(F.broadcast(before), "__stretch")
+    return placed.select(*df.columns, (F.col("__before") + within).cast("long").alias(position_col))

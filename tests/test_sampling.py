@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,10 @@ def test_numbering_moves_only_copies(spark):
     assert number_copies(rows, "c").select("c", stayed.alias("stayed")).where("stayed AND c = 1").count() == 60
     thrice = number_copies(rows.unionAll(rows.where("id = 7")).unionAll(rows.where("id = 7")), "c").where("id = 7")
     assert sorted(r.c for r in thrice.collect()) == [1, 2, 3]
+
+
+def test_shuffled_rows_travel_once(spark):
+    out = sampling.random_positions(spark.range(0, 500, 1, 3), 42, ["id"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(__stretch#\w+, __before", plan)) == 1 and "FileScan" not in plan
+    assert sorted(r.position for r in out.collect()) == list(range(1, 501))
