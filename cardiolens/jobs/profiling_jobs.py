@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens import schema
+from cardiolens.functions.copies import one_per_key
 from cardiolens.jobs.common import cleaning, survey
 from cardiolens.jobs.intake_jobs import parsed_intake
 from cardiolens.operators import cleaning as clean_ops
@@ -136,6 +137,6 @@ def adjusted_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_intake_with_survey(spark: SparkSession, folder: str) -> DataFrame:
     """Which answers of new intake records differ from the survey that the models were trained on."""
-    records = survey(spark, folder).dropDuplicates([schema.KEY])
+    records = one_per_key(survey(spark, folder), [schema.KEY])
     found = ops.compare_distributions(records, parsed_intake(spark, folder), schema.ANSWER_FIELDS)
     return found.withColumnsRenamed({"old_missing_share": "survey_missing_share", "new_missing_share": "intake_missing_share"})
