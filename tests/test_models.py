@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardiolens import schema
 from cardiolens.jobs import model_jobs as jobs
-from cardiolens.operators import features
+from cardiolens.operators import features, models
 from cardiolens.operators.models import Recipe, Settings, fit_variant
 from cardiolens.plans import study
 
@@ -160,3 +160,11 @@ def test_variance_csv_round_trip(spark, sf001, tmp_path):
     assert got == want and len(got) == 33
     ratios = [r.explained_variance_ratio for r in sorted(table.collect(), key=lambda r: int(r[0][2:]))]
     assert abs(sum(ratios) - 1) < 1e-9 and all(a >= b - 1e-12 for a, b in zip(ratios, ratios[1:]))
+
+
+def test_large_parts_are_dealt_out_before_a_fit(spark, monkeypatch):
+    monkeypatch.setattr(models, "PART_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = models.in_small_parts(rows)
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.exceptAll(rows).count() == 0 and dealt.count() == 1000
+    assert models.in_small_parts(spark.range(0, 100, 1, 2)).rdd.getNumPartitions() == 2
