@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardiolens import schema
 from cardiolens.jobs import model_jobs, sampling_jobs
+from cardiolens.operators import neighbours
 from cardiolens.operators.neighbours import nearest_records
 from cardiolens.operators.synthesis import synthesise_minority
 
@@ -88,3 +89,9 @@ def test_oversampling_methods_share_their_test_records(spark, sf001):
     assert set(got) == {"none", "repeated", "synthetic"} and len({r.test_rows for r in got.values()}) == 1
     assert got["synthetic"].train_positive_share == 0.5 and got["none"].train_positive_share < 0.2
     assert all(r.auc > 0.7 for r in got.values()) and got["synthetic"].recall > got["none"].recall
+
+
+def test_smallest_searches_few_stretches():
+    values = np.random.default_rng(3).random((7, 40 * neighbours.STRETCH))
+    got = np.take_along_axis(values, neighbours._smallest(values, 5), axis=1)
+    assert (np.sort(got) == np.sort(values)[:, :5]).all()
