@@ -109,6 +109,26 @@ def test_stopped_tuning_goes_on(spark, made_rows, monkeypatch):
     assert tuning.cross_validate(rows, recipe, grid).mean_accuracy == resumed.mean_accuracy and sum(fits.values()) == again + 1
 
 
+def test_variants_share_packed_rows_and_one_scoring(spark, made_rows, monkeypatch):
+    """Training rows are packed once, whatever the number of folds and variants, and log-odds taken from the columns
+    give the probabilities of MLlib's model on the feature vectors."""
+    packed, matrices = [], tuning.matrices
+    monkeypatch.setattr(tuning, "matrices", lambda *args: packed.append(1) or matrices(*args))
+    data = spark.createDataFrame(made_rows, COLUMNS)
+    rows = tuning.folded_rows(data, ["x", "same", "kind"])
+    models = {}
+    for name, scale, k in (("raw", False, None), ("scaled", True, None), ("pca_2", True, 2)):
+        result = tuning.cross_validate(rows, Recipe(name, ("x", "same"), ("kind",), scale, k), [Settings(0.01), Settings(0.1)])
+        models[name] = result.model
+        assert 0.6 < min(result.mean_accuracy)
+        for r in result.model.transform(data.withColumn("chance", result.model.chance()), ["chance"]).collect():
+            assert r.chance == pytest.approx(r.probability, abs=1e-12)
+    assert len(packed) == 1
+    counts = study.score_all(models, data, ["fold"]).groupBy("variant").count().collect()
+    assert {r["variant"]: r["count"] for r in counts} == dict.fromkeys(models, 400)
+    rows.release()
+
+
 def test_study_leaves_its_files_and_models(spark, sf0001):
     summary = {(r.variant, r.split): r for r in model_jobs.heart_risk_study(spark, sf0001).collect()}
     path = study.finished_study(spark, common.cleaning(spark, sf0001))
