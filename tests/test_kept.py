@@ -145,3 +145,27 @@ def test_study_leaves_its_files_and_models(spark, sf0001):
     assert variance.columns == ["Principal Component", "Explained Variance Ratio"]
     assert variance.count() == len(schema.NUMERIC_FEATURES) + len(schema.CODE_COLUMNS)
     assert spark.read.parquet(f"{path}/confusion").count() == 20 and spark.read.parquet(f"{path}/roc_points").count() > 10
+
+
+def test_weighted_rows_give_the_metrics_of_repeated_ones(spark, made_rows):
+    """A row that stands for several equal ones counts as often in every metric, and is scored once."""
+    repeated = spark.createDataFrame([(*r, "test" if i % 4 == 0 else "train") for i, r in enumerate(made_rows) for _ in range(1 + i % 3)],
+                                     COLUMNS + ", split string")
+    rows = tuning.folded_rows(repeated.where("split = 'train'"), ["x", "same", "kind"])
+    models = {"raw": tuning.cross_validate(rows, Recipe("raw", ("x", "same"), ("kind",)), [Settings(0.01)]).model}
+    rows.release()
+    counted = tuning.count_rows(repeated)
+    assert counted.count() < repeated.count()
+    scores = study.count_scores(models, counted)
+    found = study.evaluate_all(scores)
+    for split in ("train", "test"):
+        want = evaluate(models["raw"], repeated.where(F.col("split") == split))
+        assert found["raw", split] == pytest.approx(want, abs=1e-12)
+
+
+def test_study_scores_each_different_row_once(spark, sf0001, monkeypatch):
+    scored, score_all = [], study.score_all
+    monkeypatch.setattr(study, "score_all", lambda models, data, keep: scored.append(data) or score_all(models, data, keep))
+    clean = common.cleaning(spark, sf0001).cleaned
+    study.run_study(spark, clean, place(spark, "study-test", len(scored), str(id(scored))), variants=("raw", "pca_5"))
+    assert len(scored) == 1 and scored[0].drop("weight").distinct().count() == scored[0].count()
